@@ -232,11 +232,14 @@ def _resident_condition(
 
 
 def _choose_person_row() -> Column:
-    """Earliest move-in wins; on ties a main-tenant ('Y') row comes first."""
+    """Earliest move-in wins; on ties a main-tenant ('Y') row comes first, then
+    any other recorded flag before a missing one, so the choice is the same
+    whatever order the rows arrive in."""
     return F.min(
         F.struct(
             F.col("move_in_date"),
             F.when(F.col("main_tenant_indicator") == "Y", 0).otherwise(1).alias("not_main"),
+            F.col("main_tenant_indicator").isNull().alias("flag_missing"),
             F.col("main_tenant_indicator"),
             F.col("date_of_birth"),
             *[F.col(c) for c in PARTY_CODES],
@@ -423,3 +426,64 @@ def preview_rows(members: DataFrame, n: int = 5) -> DataFrame:
         "tenancy_ref", "person_ref", "move_in_date", "move_out_date",
         "main_tenant_indicator", "date_of_birth",
     )
+
+
+# ---------------------------------------------------------------------------
+# Demographic indicators
+# ---------------------------------------------------------------------------
+
+def _with_disability(df: DataFrame) -> DataFrame:
+    from rentlens.functions.codes import disability_status
+
+    return df.withColumn(
+        "disability", disability_status(F.col("disabled"), F.col("at_risk_indicator"))
+    )
+
+
+def fit_member_indicators(members: DataFrame):
+    """Learn the household indicator vocabulary over all membership rows."""
+    from rentlens.operators.encoding import fit_vocabulary, recode
+    from rentlens.presets import household_rules
+
+    rules = household_rules()
+    return fit_vocabulary(recode(_with_disability(members), rules), rules)
+
+
+def member_category_indicators(members: DataFrame, vocab=None) -> DataFrame:
+    """One (person, indicator, 0/1) row per person of the membership table."""
+    from rentlens.operators.encoding import long_indicators, recode
+
+    vocab = vocab or fit_member_indicators(members)
+    persons = members.select("person_ref", *PARTY_CODES).distinct()
+    recoded = recode(_with_disability(persons), vocab.rules)
+    return long_indicators(recoded, ["person_ref"], vocab)
+
+
+def event_indicator_counts(
+    events: DataFrame, members: DataFrame, as_of: dt.date | str | None = None, vocab=None
+) -> DataFrame:
+    """Head count of each indicator among each event's residents.
+
+    The indicator columns are summed in one aggregation per event and only
+    then unpivoted, so the shuffle carries one row per event, not one per
+    resident and indicator.
+    """
+    from rentlens.operators.encoding import recode
+
+    vocab = vocab or fit_member_indicators(members)
+    rows = event_resident_rows(
+        events.select("tenancy_ref", "event_date"), members, as_of, keep_unmatched=False
+    )
+    recoded = recode(_with_disability(rows), vocab.rules)
+    names = [name for _, _, name in vocab.indicators()]
+    sums = recoded.select("tenancy_ref", "event_date", *vocab.indicator_columns()).groupBy(
+        "tenancy_ref", "event_date"
+    ).agg(*[F.sum(F.col(f"`{n}`")).cast("bigint").alias(n) for n in names])
+    return sums.select(
+        "tenancy_ref",
+        "event_date",
+        F.inline(F.array(*[
+            F.struct(F.lit(n).alias("indicator"), F.col(f"`{n}`").alias("head_count"))
+            for n in names
+        ])),
+    )

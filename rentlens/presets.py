@@ -51,3 +51,23 @@ ATTRIBUTE_SPECS: tuple[AttributeSpec, ...] = (
 ATTRIBUTE_COLUMNS: tuple[str, ...] = tuple(
     c for spec in ATTRIBUTE_SPECS for c in spec.output_columns()
 )
+
+
+# Household head-count indicators: for each demographic code, the codes kept
+# as they are, the label for all other non-null codes, the indicator prefix,
+# whether the first level is dropped and whether nulls get an indicator.
+def household_rules():
+    from rentlens.operators.encoding import CategoryRule
+
+    return (
+        CategoryRule("language", "Lang_writ", ("ENGLISH",), "not_ENGLISH"),
+        CategoryRule("gender", "Gender", None, None, drop_first=True),
+        CategoryRule("nationality", "Nationality", ("BRITISH",), "not_BRITISH"),
+        CategoryRule("disability", "disability", None, None, drop_first=True,
+                     null_indicator=False),
+        CategoryRule("marital_status", "Marital_stat", ("SING", "MAR"),
+                     "not_married_not_single"),
+        CategoryRule("ethnic_origin", "Ethnicity", ("1", "12", "13"), "other"),
+        CategoryRule("at_risk_indicator", "At_risk", None, None, drop_first=True),
+        CategoryRule("sexual_orientation", "Sexual_orientation", ("HET",), "not_HET"),
+    )
