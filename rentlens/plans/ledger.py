@@ -148,7 +148,7 @@ su_streaks AS (
 ),
 tenancy_arrears_summary AS (
     SELECT s.tenancy_ref, s.tenancy_type, s.total_months,
-           100.0 * s.months_in_arrears / s.total_months AS percentage_in_arrears,
+           CAST(s.months_in_arrears AS DOUBLE) * 100.0 / s.total_months AS percentage_in_arrears,
            CAST(coalesce(k.max_consec, 0) AS BIGINT) AS max_consec_months,
            CAST(coalesce(k.long_term, 0) AS BIGINT) AS longterm_arrears_num,
            CAST(coalesce(c.consec_months, 0) AS BIGINT) AS current_arrears_length,
