@@ -20,7 +20,7 @@ from rentlens.operators import models as ops
 from rentlens.operators import selection as sel
 from rentlens.operators.features import FeatureEncoderModel
 from rentlens.plans import modelling as modelling_plans
-from rentlens.session import checkpoint_dir
+from rentlens.session import work_root
 from rentlens.sources import write_csv
 
 log = logging.getLogger(__name__)
@@ -32,12 +32,9 @@ FOLDS = 10
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage to the shared checkpoint folder, or cache when none is set."""
     spark = df.sparkSession
-    try:
-        checkpoint_dir(spark)
-        if spark.sparkContext.getCheckpointDir():
-            return df.checkpoint(eager=True)
-    except RuntimeError:
-        pass
+    work_root(spark)
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     df.count()
     return df
@@ -45,11 +42,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def model_dir(spark: SparkSession, name: str) -> str | None:
     """A fresh folder for a saved model under the shared checkpoint folder."""
-    try:
-        return f"{checkpoint_dir(spark)}/rentlens-models/{name}-{uuid.uuid4().hex}"
-    except RuntimeError:
-        log.warning("no shared checkpoint folder set; %s is not saved", name)
-        return None
+    return f"{work_root(spark)}/rentlens-models/{name}-{uuid.uuid4().hex}"
 
 
 def validate_model_input(df: DataFrame, key: str = "tenancy_ref", label: str = "label") -> None:

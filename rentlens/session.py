@@ -6,6 +6,8 @@ The library never creates a session on its own; jobs call
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every rentlens job relies on.  Adaptive execution re-plans joins at
@@ -51,3 +53,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at shared storage"
         )
     return value.rstrip("/")
+
+
+def work_root(spark: SparkSession) -> str:
+    """Folder for checkpoints, saved models and streaming state.
+
+    On a cluster this is always ``spark.checkpoint.dir`` (shared storage).
+    Only a local-mode session without that setting gets a fresh folder of its
+    own, which is also registered as the context's checkpoint folder.
+    """
+    try:
+        return checkpoint_dir(spark)
+    except RuntimeError:
+        if not spark.sparkContext.master.startswith("local"):
+            raise
+    folder = tempfile.mkdtemp(prefix="rentlens-work-")
+    spark.sparkContext.setCheckpointDir(folder)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
