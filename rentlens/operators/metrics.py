@@ -14,6 +14,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentlens.session import materialize
+
 DEFAULT_THRESHOLD = 0.5
 
 
@@ -151,10 +153,8 @@ def running_totals_desc(counts: DataFrame, order_col: str, sum_cols: Sequence[st
 
 
 def _curve_base(scored: DataFrame, label: str, score: str) -> DataFrame:
-    counts = score_counts(scored, label, score)
-    totals = scored.agg(
-        F.count_if(F.col(label) == 1).alias("P"), F.count_if(F.col(label) == 0).alias("N")
-    )
+    counts = materialize(score_counts(scored, label, score))
+    totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     return running_totals_desc(counts, "threshold", ["pos", "neg"]).crossJoin(
         F.broadcast(totals)
     )

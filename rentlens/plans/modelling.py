@@ -9,6 +9,7 @@ from rentlens.operators import features as feat
 from rentlens.operators import modelling as ops
 from rentlens.plans import ledger as ledger_plans
 from rentlens.plans.ledger import SUMMARY_CTE
+from rentlens.session import materialize
 from rentlens.sources import load_tables, write_csv
 
 MODEL_TABLES = (
@@ -66,7 +67,7 @@ def encode_model_table(table: DataFrame, seed: int = SPLIT_SEED,
     With ``encoder_path`` the fitted encoder (its vocabulary) is saved there
     for later scoring.
     """
-    recoded = split_recoded(table, seed, test_share, exclude)
+    recoded = materialize(split_recoded(table, seed, test_share, exclude))
     encoder = fit_encoder(recoded)
     if encoder_path:
         encoder.write().overwrite().save(encoder_path)

@@ -10,7 +10,6 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from rentlens.operators import models as ops
 from rentlens.operators import selection as sel
 from rentlens.operators.features import FeatureEncoderModel
 from rentlens.plans import modelling as modelling_plans
-from rentlens.session import work_root
+from rentlens.session import materialize, work_root
 from rentlens.sources import write_csv
 
 log = logging.getLogger(__name__)
@@ -29,17 +28,6 @@ LEAKING_FEATURE = "current_arrears_length"
 FOLDS = 10
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage to the shared checkpoint folder, or cache when none is set."""
-    spark = df.sparkSession
-    work_root(spark)
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    df.count()
-    return df
-
-
 def model_dir(spark: SparkSession, name: str) -> str | None:
     """A fresh folder for a saved model under the shared checkpoint folder."""
     return f"{work_root(spark)}/rentlens-models/{name}-{uuid.uuid4().hex}"

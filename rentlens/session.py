@@ -70,3 +70,17 @@ def work_root(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="rentlens-work-")
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage before it is read again.
+
+    Used where a plan must look at a small intermediate on the driver (a
+    vocabulary, quantile cut points) and then read it again: the result is
+    checkpointed to the checkpoint folder, so the second read neither
+    recomputes the upstream joins nor depends on cached blocks that a lost
+    executor would take with it.
+    """
+    spark = df.sparkSession
+    work_root(spark)
+    return df.checkpoint(eager=True)
