@@ -172,21 +172,15 @@ def attach_attributes(
 ) -> DataFrame:
     """Left-join one column group per attribute spec onto rows keyed by property.
 
-    The element table is scanned once, cut to the relevant rows, and
-    hash-partitioned by property; every per-code join reads that one shuffle
-    (Spark reuses the exchange) and the left side keeps its partitioning
-    across the chain, so 16 joins cost one shuffle of each input.  Each
-    matching version adds a row, exactly as a chain of SQL left joins would.
+    Each spec's rows are a filtered, column-pruned scan of the element table
+    (the code and cutoff conditions reach the Parquet reader), joined on
+    ``property_ref``.  Every matching version adds a row, exactly as a chain
+    of SQL left joins would; the fan-out is part of the table's definition.
     """
     specs = list(specs)
-    relevant = None
-    for spec in specs:
-        cond = attribute_condition(spec, cutoff)
-        relevant = cond if relevant is None else (relevant | cond)
-    shared = elements.where(relevant).repartition("property_ref")
     out = df
     for spec in specs:
-        side = shared.where(attribute_condition(spec, cutoff)).select(
+        side = elements.where(attribute_condition(spec, cutoff)).select(
             "property_ref", *_attribute_columns(spec)
         )
         out = out.join(side, "property_ref", "left")
