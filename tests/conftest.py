@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and the reference-SQL comparer."""
+"""Shared fixtures: one local Spark session and the DuckDB SQL comparer."""
 
 from __future__ import annotations
 

@@ -15,6 +15,7 @@ D = dt.date
 
 @pytest.fixture
 def household(spark):
+    # rows made up for the test:
     # (tenancy, person, main, tenancy start, tenancy end, spell start, spell end, born)
     rows = [
         (1, 1, "Y", D(2010, 1, 1), None, D(2009, 6, 1), None, D(1980, 1, 1)),
