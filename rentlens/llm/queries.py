@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.llm.byte_repeats import repeated_byte_report
+from rentlens.llm.languages import language_report
+from rentlens.llm.near_duplicates import near_duplicate_report
+from rentlens.llm.pieces import piece_report
 from rentlens.llm.word_repeats import repeated_word_report
 
 
@@ -20,3 +23,18 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 35 words that occur more than once, cut from every document."""
     return repeated_word_report(_table(spark, tables_dir, "documents"))
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document."""
+    return language_report(_table(spark, tables_dir, "documents"))
+
+
+def piece_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids and back."""
+    return piece_report(_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share most of their word pairs."""
+    return near_duplicate_report(_table(spark, tables_dir, "documents"))
