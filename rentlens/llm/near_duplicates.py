@@ -137,7 +137,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, centres:
     that is its own.  Texts of fewer than ``size`` words are one shingle; null, empty
     and blank texts have none and link with nothing.  Repeated rows link with each
     other; rows without an id never name a component that has another id, and are
-    kept where none has.  ``centres`` bounds the new centres per bucket and round.
+    kept where none has.  ``centres`` bounds the new centres of a
+    bucket in the second round; each further round, over far fewer buckets, takes eight
+    times as many.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     check = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
@@ -184,6 +186,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, centres:
         if not more.isEmpty():
             roots = components(links)
         members = members.join(tops.select("band", "set"), ["band", "set"], "left_anti").drop("root")
+        centres *= 8
 
     grouped = sets.select("set", "least").join(roots.withColumnRenamed("node", "set"), "set", "left")
     grouped = grouped.withColumn("root", F.coalesce("root", "set"))
