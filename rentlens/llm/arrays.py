@@ -25,6 +25,8 @@ _S32, _S29 = np.uint64(32), np.uint64(29)
 # White space between words: space, tab, line feed, vertical tab, form feed, return.
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: The same and every other ASCII character that is no letter or digit.
+IS_MARK = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -79,16 +81,16 @@ def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[: len(x) - (width - span)], x[width - span:]) if span < width else x
 
 
-def words(raw: np.ndarray, offsets: np.ndarray, lower: bool = False,
+def words(raw: np.ndarray, offsets: np.ndarray, lower: bool = False, gaps: np.ndarray = IS_SPACE,
           ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words of a block: their 64-bit names, first bytes, ends, and word offsets by row.
 
-    Words are maximal runs of bytes other than white space and never cross rows.
+    Words are maximal runs of bytes outside ``gaps`` and never cross rows.
     """
     if not len(raw):
         empty = np.zeros(0, np.int64)
         return np.zeros(0, np.uint64), empty, empty, np.zeros(len(offsets), np.int64)
-    inside = ~IS_SPACE[raw]
+    inside = ~gaps[raw]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     cuts = offsets[(offsets > 0) & (offsets < len(raw))]

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.llm.byte_repeats import repeated_byte_report
+from rentlens.llm.decontamination import leak_report
 from rentlens.llm.languages import language_report
 from rentlens.llm.near_duplicates import near_duplicate_report
 from rentlens.llm.pieces import piece_report
+from rentlens.llm.quality import quality_report
 from rentlens.llm.word_repeats import repeated_word_report
 
 
@@ -38,3 +40,13 @@ def piece_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share most of their word pairs."""
     return near_duplicate_report(_table(spark, tables_dir, "documents"))
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, word for word or reworded."""
+    return leak_report(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document."""
+    return quality_report(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
