@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame, functions as F
 
 from rentlens.llm.arrays import IS_MARK, blocks, words
 
-PASSAGE, STRIDE = 24, 8
-RANK, ROUNDS = 128, 2
+PASSAGE, STRIDE = 16, 4
+RANK, ROUNDS = 96, 2
 #: Documents that, beside the benchmark, shape the latent space; all are searched.
-SHAPING = 5000
-COSINE = 0.55
+SHAPING = 1000
+COSINE = 0.6
+#: Share of a passage's weight that must lie on words of the benchmark.
+KNOWN = 0.6
 #: Share of an item's words in order that needs no answer check.
 NEAR_VERBATIM = 0.8
 BLOCK = 1 << 19
@@ -35,13 +37,13 @@ def _terms(raw: np.ndarray, offsets: np.ndarray, vocabulary: np.ndarray) -> tupl
     return np.where(vocabulary[at] == names, at, len(vocabulary)), by_row
 
 
-def _passages(by_row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _passages(by_row: np.ndarray, stride: int = STRIDE) -> tuple[np.ndarray, np.ndarray]:
     """First words of all passages and their rows; the last one of a row ends with it."""
     counts = np.diff(by_row)
-    n = np.where(counts > 0, np.maximum(-(-(counts - PASSAGE) // STRIDE), 0) + 1, 0)
+    n = np.where(counts > 0, np.maximum(-(-(counts - PASSAGE) // stride), 0) + 1, 0)
     row = np.repeat(np.arange(len(n)), n)
     step = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-    return by_row[row] + np.clip(step * STRIDE, 0, np.maximum(counts[row] - PASSAGE, 0)), row
+    return by_row[row] + np.clip(step * stride, 0, np.maximum(counts[row] - PASSAGE, 0)), row
 
 
 def _padded(terms: np.ndarray, first: np.ndarray, end: np.ndarray, none: int) -> np.ndarray:
@@ -81,7 +83,7 @@ class Benchmark:
         """Inverse document frequencies; words outside the vocabulary weigh as its median."""
         idf = np.log((documents + 1) / (containing + 0.5))
         self.weight = np.append(idf, np.median(idf)).clip(0.05)
-        self.answers = [np.unique(t)[np.argsort(-idf[np.unique(t)], kind="stable")[:5]] for t in self.terms]
+        self.answers = [set(sorted(set(t.tolist()), key=lambda x: -idf[x])[:5]) for t in self.terms]
 
     def item_passages(self) -> tuple[np.ndarray, np.ndarray]:
         """Terms of the items' passages, and the item of each."""
@@ -100,7 +102,16 @@ class Benchmark:
     def settle(self, basis: np.ndarray) -> None:
         self.basis = basis
         passages, self.item = self.item_passages()
-        self.latent = _unit(self.project(passages, basis))
+        self.latent = self.project(passages, basis) / self.norm(passages)
+
+    def norm(self, passages: np.ndarray) -> np.ndarray:
+        """Length of the weighted term vectors, repeated words taken apart."""
+        weight = np.append(self.weight, 0)
+        return np.sqrt((weight[passages] ** 2).sum(axis=1, keepdims=True)).clip(1e-9)
+
+    def cosines(self, passages: np.ndarray) -> np.ndarray:
+        """Cosine of passages with all item passages within the latent space."""
+        return _unit(self.project(passages, self.basis)) @ _unit(self.latent).T
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -132,7 +143,7 @@ def _product(bench: Benchmark, basis: np.ndarray):
         for batch in batches:
             for _, raw, offsets in blocks(batch.column("text"), BLOCK):
                 terms, by_row = _terms(raw, offsets, bench.vocabulary)
-                first, row = _passages(by_row)
+                first, row = _passages(by_row, PASSAGE)
                 total += _back(bench, _padded(terms, first, by_row[row + 1], len(bench.vocabulary)), basis)
         yield pa.RecordBatch.from_pydict({
             "term": np.arange(len(total) - 1), "v": pa.array(list(total[:-1]), pa.list_(pa.float64()))})
@@ -175,22 +186,29 @@ def _search(bench: Benchmark, least_overlap: float):
                 terms, by_row = _terms(raw, offsets, bench.vocabulary)
                 first, row = _passages(by_row)
                 end = np.minimum(first + PASSAGE, by_row[row + 1])
-                # A cosine can't exceed the share of a passage's weight inside the vocabulary.
+                # A passage whose weight mostly lies on other words is no copy of an item.
                 inside = np.concatenate([[0], np.cumsum(energy[terms])])
                 whole = np.concatenate([[0], np.cumsum(bench.weight[terms] ** 2)])
-                near = np.flatnonzero(inside[end] - inside[first] >= COSINE**2 * (whole[end] - whole[first]))
-                best: dict[tuple[int, int], tuple[float, int]] = {}
+                near = np.flatnonzero(inside[end] - inside[first] > KNOWN * (whole[end] - whole[first]))
+                found = []
                 for part in np.array_split(near, len(near) // 4096 + 1):
-                    passages = _padded(terms, first[part], end[part], none)
-                    cosine = _unit(bench.project(passages, bench.basis)) @ bench.latent.T
-                    for p, q in zip(*np.nonzero(cosine >= COSINE)):
-                        key = (int(row[part[p]]), int(bench.item[q]))
-                        best[key] = max(best.get(key, (0.0, 0)), (float(cosine[p, q]), int(first[part[p]])))
-                for (r, item), (cosine, at) in best.items():
+                    cosine = bench.cosines(_padded(terms, first[part], end[part], none))
+                    p, q = np.nonzero(cosine >= COSINE)
+                    found.append((row[part[p]], bench.item[q], first[part[p]], cosine[p, q]))
+                rows, items, places, cosines = map(np.concatenate, zip(*found))
+                # The best passage of each document and item.
+                order = np.lexsort((-cosines, items, rows))
+                lead = np.ones(len(order), bool)
+                lead[1:] = (np.diff(rows[order]) != 0) | (np.diff(items[order]) != 0)
+                best = order[lead]
+                for r, item, at, cosine in zip(*(c[best].tolist() for c in (rows, items, places, cosines))):
                     own = bench.terms[item]
                     around = terms[max(by_row[r], at - len(own)): min(by_row[r + 1], at + PASSAGE + len(own))]
+                    there = set(around.tolist())
+                    if sum(map(there.__contains__, own.tolist())) < least_overlap * len(own):
+                        continue  # nor can the words in order be that many
                     overlap = common_subsequence(own, around) / len(own)
-                    answer = np.isin(bench.answers[item], around).mean()
+                    answer = len(bench.answers[item] & there) / len(bench.answers[item])
                     if overlap >= NEAR_VERBATIM or overlap >= least_overlap and answer >= 0.5:
                         out.append((begin + r, bench.ids[item], cosine, overlap))
             rows, *columns = zip(*out) if out else [()] * 4
