@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentlens.llm.byte_repeats import repeated_byte_report
 from rentlens.llm.decontamination import leak_report
 from rentlens.llm.languages import language_report
+from rentlens.llm.likelihood import likelihood_report
 from rentlens.llm.near_duplicates import near_duplicate_report
 from rentlens.llm.pieces import piece_report
 from rentlens.llm.quality import quality_report
@@ -50,3 +51,8 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document."""
     return quality_report(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log likelihood of every document under a language model of the others."""
+    return likelihood_report(_table(spark, tables_dir, "documents"))
