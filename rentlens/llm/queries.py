@@ -11,6 +11,7 @@ from rentlens.llm.likelihood import likelihood_report
 from rentlens.llm.near_duplicates import near_duplicate_report
 from rentlens.llm.pieces import piece_report
 from rentlens.llm.quality import quality_report
+from rentlens.llm.url_filter import url_report
 from rentlens.llm.word_repeats import repeated_word_report
 
 
@@ -56,3 +57,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log likelihood of every document under a language model of the others."""
     return likelihood_report(_table(spark, tables_dir, "documents"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by its address."""
+    return url_report(_table(spark, tables_dir, "pages"))

@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from rentlens.llm import near_duplicates as near_duplicates_module
 from rentlens.llm.components import components
 from rentlens.llm.near_duplicates import near_duplicates
 
@@ -34,7 +37,9 @@ def brute(texts: list[str | None], ids: list[int | None], size: int) -> list[tup
     return [(i, len(s), least[x], i == least[x]) for i, s, x in zip(ids, sets, root)]
 
 
-def test_groups_match_brute_force(spark):
+@pytest.mark.parametrize("part", [2000, 3])
+def test_groups_match_brute_force(spark, monkeypatch, part):
+    monkeypatch.setattr(near_duplicates_module, "PART", part)
     texts = made_up_copies()
     ids = [None if i == 20 else (i * 7919) % 1009 for i in range(len(texts))]
     df = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string").repartition(4)
