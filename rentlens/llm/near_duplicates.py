@@ -8,14 +8,15 @@ so short texts keep unbiased signatures.  Bands of the signature are buckets.
 Pairs are bounded by stars: a bucket compares its members with one centre only, and
 as centre it takes its most typical member, the one whose other buckets are
 largest.  Edited copies resemble their original more than each other, so the centre
-usually is the original and joins the whole bucket.  Buckets that still hold more
-than one component go on with new centres until every pair was compared or is known
-to be connected, so no link between members is lost.
+usually is the original and joins the whole bucket.  Where a bucket still holds more
+than one component, its members are compared across components, many at a time
+within a task, so no link is lost and no row is made for a pair that is none.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ from rentlens.session import materialize
 BINS, ROWS = 128, 4  # 32 bands; a pair at 0.8 shares none with probability 5e-8
 #: Signature bins that must agree before texts are compared: six deviations below 0.8.
 LEAST_EQUAL = 72
+#: Members of a bucket that meet in one task.
+PART = 2000
 
 _rng = np.random.default_rng(11)
 _ORDERS = np.array([_rng.permutation(BINS) for _ in range(BINS)])
@@ -127,19 +130,105 @@ def _links(pairs: DataFrame, marks: DataFrame, texts: DataFrame, size: int, perc
         .mapInArrow(_confirm(size, percent), "a binary, b binary"))
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, centres: int = 8,
+def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables of whole blocks from rows sorted by block, with the offsets of the blocks."""
+    held: list[pa.RecordBatch] = []
+    for batch in chain(batches, [None]):
+        if batch is not None and batch.num_rows:
+            held.append(batch)
+        if not held or batch is not None and sum(b.num_rows for b in held) < 2 * PART:
+            continue
+        table = pa.Table.from_batches(held)
+        names = table.column("block").to_numpy()
+        cuts = np.concatenate([[0], np.flatnonzero(np.diff(names)) + 1, [len(names)]])
+        if batch is not None:
+            cuts = cuts[:-1]
+        yield table.slice(0, cuts[-1]), cuts
+        held = table.slice(cuts[-1]).to_batches()
+
+
+def _others(roots: np.ndarray) -> np.ndarray:
+    """Rows outside the most common component: every pair to compare has one of them."""
+    kinds, at, n = np.unique(roots, return_inverse=True, return_counts=True)
+    return np.flatnonzero(at != n.argmax()) if len(kinds) > 1 else np.zeros(0, np.int64)
+
+
+def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows whose signature is close to one of another component in their block."""
+    for table, cuts in _by_block(batches):
+        marks = np.frombuffer(b"".join(table.column("mark").to_pylist()), np.uint8).reshape(-1, BINS)
+        roots, keep = table.column("root").to_numpy(), np.zeros(table.num_rows, bool)
+        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            for i in _others(roots[a:b]):
+                close = (marks[a:b] == marks[a + i]).sum(axis=1) >= LEAST_EQUAL
+                close &= roots[a:b] != roots[a + i]
+                keep[a:b] |= close
+                keep[a + i] |= close.any()
+        yield from table.select(["block", "set", "root"]).filter(pa.array(keep)).to_batches()
+
+
+def _compared(size: int, percent: int):
+    """One link for each row and component of its block that are similar enough."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, cuts in _by_block(batches):
+            roots, names, out = table.column("root").to_numpy(), table.column("set").to_pylist(), []
+            for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+                others = _others(roots[a:b])
+                if not len(others):
+                    continue
+                texts = unpacked(table.column("text").slice(a, b - a).combine_chunks())
+                sets = list(shingle_sets(texts, size))
+                counts = np.array([len(s) for s in sets])
+                first = np.cumsum(counts) - counts
+                kinds, flat = np.unique(np.concatenate(sets), return_inverse=True)
+                for i in others:
+                    own = np.zeros(len(kinds), np.int64)
+                    own[flat[first[i]: first[i] + counts[i]]] = 1
+                    common = np.add.reduceat(own[flat], first)
+                    alike = (100 * common >= percent * (counts + counts[i] - common)) & (roots[a:b] != roots[a + i])
+                    j = np.flatnonzero(alike)
+                    j = j[np.unique(roots[a:b][j], return_index=True)[1]]
+                    out += [(names[a + i], names[a + k]) for k in j.tolist()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([x[k] for x in out], pa.binary()) for k in (0, 1)], names=["a", "b"])
+    return compare
+
+
+def _links_between(members: DataFrame, sizes: DataFrame, roots: DataFrame, sets: DataFrame,
+                   texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between components that still share a bucket, every pair compared.
+
+    A large bucket is dealt out to blocks, one for each pair of its parts of about PART
+    members, so that no task holds a whole bucket.
+    """
+    now = members.join(roots.withColumnRenamed("node", "set"), "set", "left").select(
+        "band", "set", F.xxhash64(F.coalesce("root", "set")).alias("root"))
+    mixed = now.groupBy("band").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r != s")
+    parts = F.ceil(F.col("count") / PART)
+    part = F.pmod(F.xxhash64("set"), parts)
+    rows = (now.join(mixed.join(sizes, "band").select("band", parts.alias("parts"), "count"), "band")
+            .withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+            .select(F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other")).alias("block"),
+                    "set", "root"))
+    likely = materialize(
+        rows.join(sets.select("set", "mark"), "set").repartition("block").sortWithinPartitions("block")
+        .select("block", "set", "root", "mark").mapInArrow(_likely, "block long, set binary, root long"))
+    return materialize(
+        likely.join(texts, "set").repartition("block").sortWithinPartitions("block")
+        .select("block", "set", "root", "text").mapInArrow(_compared(size, percent), "a binary, b binary"))
+
+
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups of documents linked by a shingle similarity of ``percent`` or more.
 
     Words are split at ASCII white space, with A-Z in lower case.  Returns (doc,
-    check, n_shingles, component_id, kept) per row: doc is its id, check a checksum
-    of its text, component_id the smallest id reachable over links, and kept whether
-    that is its own.  Texts of fewer than ``size`` words are one shingle; null, empty
+    check, n_shingles, component_id, kept, group) per row: doc is its id, check a
+    checksum of its text, component_id the smallest id reachable over links, kept
+    whether that is its own, and group a name of the component.  Texts of fewer than ``size`` words are one shingle; null, empty
     and blank texts have none and link with nothing.  Repeated rows link with each
     other; rows without an id never name a component that has another id, and are
-    kept where none has.  ``centres`` bounds the new centres of a
-    bucket in the second round; each further round, over far fewer buckets, takes eight
-    times as many.
+    kept where none has.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     check = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
@@ -151,8 +240,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, centres:
     sets = materialize(sets)
 
     members = sets.select("set", F.explode("bands").alias("band"))
-    sizes = members.groupBy("band").count().where("count > 1")
-    members = members.join(materialize(sizes), "band")
+    sizes = materialize(members.groupBy("band").count().where("count > 1"))
+    members = members.join(sizes, "band")
     typical = members.groupBy("set").agg(F.sum("count").alias("weight"))
     members = materialize(members.drop("count").join(typical, "set"))
 
@@ -167,35 +256,38 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, centres:
         F.col("top.set").alias("a"), F.col("set").alias("b"))
     links = _links(pairs, sets, texts, size, percent)
     roots = components(links)
-    members = members.join(centre, "band").where("set != top.set").drop("top")
-    while True:
-        now = members.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn(
-            "root", F.coalesce("root", "set"))
-        open_bands = now.groupBy("band").agg(
-            F.min("root").alias("r"), F.max("root").alias("s")).where("r != s").select("band")
-        members = materialize(now.join(open_bands, "band").select("band", "set", "weight", "root"))
-        if members.isEmpty():
-            break
-        order = Window.partitionBy("band").orderBy(F.desc("weight"), "set")
-        tops = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= centres)
-        a = tops.select("band", "place", F.col("set").alias("a"), F.col("root").alias("root_a"))
-        pairs = a.join(members, "band").where("root != root_a and set != a").select(
-            F.greatest("a", "set").alias("a"), F.least("a", "set").alias("b"))
-        more = _links(pairs, sets, texts, size, percent)
-        links = links.union(more)
-        if not more.isEmpty():
-            roots = components(links)
-        members = members.join(tops.select("band", "set"), ["band", "set"], "left_anti").drop("root")
-        centres *= 8
+    links = links.union(_links_between(members, sizes, roots, sets, texts, size, percent))
+    roots = components(links)
 
     grouped = sets.select("set", "least").join(roots.withColumnRenamed("node", "set"), "set", "left")
     grouped = grouped.withColumn("root", F.coalesce("root", "set"))
     ids = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
     found = signed.select("doc", "check", "n", "set").join(
-        grouped.join(ids, "root").select("set", "component_id"), "set", "left")
+        grouped.join(ids, "root").select("set", "root", "component_id"), "set", "left")
     component = F.when(F.col("set").isNull(), F.col("doc")).otherwise(F.col("component_id"))
     return found.select("doc", "check", F.col("n").alias("n_shingles"), component.alias("component_id"),
-                        F.col("doc").eqNullSafe(component).alias("kept"))
+                        F.col("doc").eqNullSafe(component).alias("kept"), F.col("root").alias("group"))
+
+
+def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
+                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` without all but one document of each group.
+
+    The smallest id stays; copies of one row count as several documents.  Texts without
+    words belong to no group and all stay.
+    """
+    marks = near_duplicates(docs, size, percent, id_col, text_col).select(
+        "group", F.coalesce("doc", F.lit(0)).alias("_id"), F.col("check").alias("_check"), F.col("doc").isNull().alias("no_id"))
+    first = marks.where("group is not null").groupBy("group").agg(
+        F.min(F.struct("no_id", "_id", "_check")).alias("at")).select("at._id", "at._check", F.lit(True).alias("_grouped"))
+    alone = marks.where("group is null").select("_id", "_check", F.lit(False).alias("_grouped")).distinct()
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    rows = docs.withColumn("_id", F.coalesce(F.col(id_col).cast("long"), F.lit(0))).withColumn(
+        "_check", F.crc32(text.cast("binary")))
+    # The join has brought copies of a row together already.
+    order = Window.partitionBy("_id", "_check").orderBy("_id", "_check")
+    rows = rows.join(first.union(alone), ["_id", "_check"]).withColumn("_copy", F.row_number().over(order))
+    return rows.where("_copy = 1 or not _grouped").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def near_duplicate_report(docs: DataFrame) -> DataFrame:
