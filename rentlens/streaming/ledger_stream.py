@@ -8,22 +8,25 @@ greatest ``entry_id`` -- which is an idempotent maximum, so re-delivered
 entries change nothing and a correction wins however late it arrives.  No
 watermark is used: nothing is dropped as too late.
 
-Three tables are kept as versions under one root, one version per batch:
-``periods`` (kept posting per tenancy and period), ``status`` (one row per
-tenancy and month) and ``summary`` (one row per tenancy).  A batch rewrites
-only the months and tenancies it touched and copies the rest forward, then
-writes a commit marker.  After a stop, Spark replays the first uncommitted
-batch with the same id; the batch rebuilds its version from the last
-committed one, so a restart neither loses nor double counts postings.
+Three tables are kept under one root: ``periods`` (kept posting per tenancy and
+period), ``status`` (one row per tenancy and month) and ``summary`` (one row per
+tenancy).  All are split into buckets by a hash of the tenancy.  A batch rewrites
+only the buckets of the tenancies it touches, as a new version, and then writes a
+commit marker that names the version of every bucket.  After a stop, Spark replays
+the first uncommitted batch with the same id; it starts from the last marker
+before it, so a restart neither loses nor double counts postings.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.operators import ledger as L
 from rentlens.schemas import TABLE_SCHEMAS
+from rentlens.session import materialize
 
 KEPT = ("posted_at", "entry_id", "tenancy_type", "account_number", "arrears_amount")
 PERIOD_SCHEMA = (
@@ -32,6 +35,17 @@ PERIOD_SCHEMA = (
 )
 
 
+STATUS_SCHEMA = ("tenancy_ref bigint, month date, tenancy_type string, last_balance double, "
+                 "in_arrears int, periods bigint")
+SUMMARY_SCHEMA = ("tenancy_ref bigint, tenancy_type string, total_months bigint, "
+                  "percentage_in_arrears double, max_consec_months bigint, "
+                  "longterm_arrears_num bigint, current_arrears_length bigint, "
+                  "last_arrears_status int")
+SCHEMAS = {"periods": PERIOD_SCHEMA, "status": STATUS_SCHEMA, "summary": SUMMARY_SCHEMA}
+#: Parts of the state; a batch rewrites those it touches, so more suit a larger state.
+BUCKETS = 64
+
+
 def _kept_periods(postings: DataFrame) -> DataFrame:
     """Latest non-null posting per tenancy and period (map-side combined)."""
     return (
@@ -43,98 +57,114 @@ def _kept_periods(postings: DataFrame) -> DataFrame:
 
 
 class LedgerStateStore:
-    """Versioned Parquet tables under ``root`` with a commit log."""
+    """Bucketed, versioned Parquet tables under ``root`` with a commit log.
+
+    A marker is one small file, ``_commits/b=ID``, that maps buckets to versions.  A
+    log that was never begun means no state; a log that can't be read is an error.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
+        self._jvm = spark.sparkContext._jvm
+        self._files = self._hadoop_path("").getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
+
+    def _hadoop_path(self, name: str):
+        return self._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
 
-    def _path(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/v={version}"
+    def bucket(self):
+        return F.pmod(F.xxhash64("tenancy_ref"), F.lit(self.buckets)).cast("int")
 
     def committed(self) -> list[int]:
-        try:
-            rows = self.spark.read.text(f"{self.root}/_commits").collect()
-        except Exception:
+        log = self._hadoop_path("_commits")
+        if not self._files.exists(log):
             return []
-        return sorted(int(r["value"]) for r in rows)
+        names = [f.getPath().getName() for f in self._files.listStatus(log)]
+        return sorted(int(n[2:]) for n in names if n.startswith("b="))
+
+    def versions(self, batch_id: int | None) -> dict[int, int]:
+        """The version of each bucket as of a committed batch."""
+        if batch_id is None:
+            return {}
+        row = self.spark.read.text(f"{self.root}/_commits/b={batch_id}").first()
+        return {int(k): v for k, v in json.loads(row["value"]).items()}
 
     def latest_before(self, batch_id: int) -> int | None:
         older = [v for v in self.committed() if v < batch_id]
         return older[-1] if older else None
 
-    def read(self, table: str, version: int | None, schema: str) -> DataFrame:
-        if version is None:
+    def _folder(self, table: str, version: int, bucket: int) -> str:
+        return f"{self.root}/{table}/v={version}/bucket={bucket}"
+
+    def read(self, table: str, versions: dict[int, int], schema: str) -> DataFrame:
+        """A table's rows in the buckets of ``versions``."""
+        paths = [p for b, v in versions.items()
+                 if self._files.exists(self._jvm.org.apache.hadoop.fs.Path(p := self._folder(table, v, b)))]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self._path(table, version))
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def latest(self, table: str) -> DataFrame:
-        versions = self.committed()
-        if not versions:
+        done = self.committed()
+        if not done:
             raise FileNotFoundError(f"no committed batch under {self.root}")
-        return self.spark.read.parquet(self._path(table, versions[-1]))
+        return self.read(table, self.versions(done[-1]), SCHEMAS[table])
 
     def write(self, df: DataFrame, table: str, version: int) -> None:
-        df.write.mode("overwrite").parquet(self._path(table, version))
-
-    def commit(self, batch_id: int) -> None:
-        self.spark.createDataFrame([(str(batch_id),)], "value string").coalesce(1).write.mode(
-            "overwrite").text(f"{self.root}/_commits/b={batch_id}")
-
-
-STATUS_SCHEMA = ("tenancy_ref bigint, month date, tenancy_type string, last_balance double, "
-                 "in_arrears int, periods bigint")
-SUMMARY_SCHEMA = ("tenancy_ref bigint, tenancy_type string, total_months bigint, "
-                  "percentage_in_arrears double, max_consec_months bigint, "
-                  "longterm_arrears_num bigint, current_arrears_length bigint, "
-                  "last_arrears_status int")
+        (df.withColumn("bucket", self.bucket()).repartition("bucket")
+         .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/{table}/v={version}"))
+
+    def commit(self, batch_id: int, touched: list[int]) -> None:
+        """Write the marker, then remove versions that the last two markers don't name."""
+        before = self.latest_before(batch_id)
+        old = self.versions(before)
+        new = old | dict.fromkeys(touched, batch_id)
+        part = self._hadoop_path(f"_commits/.{batch_id}")
+        out = self._files.create(part, True)
+        out.write(bytearray(json.dumps(new).encode()))
+        out.close()
+        if not self._files.rename(part, self._hadoop_path(f"_commits/b={batch_id}")):
+            raise OSError(f"the marker of batch {batch_id} can't be written under {self.root}")
+        self._made |= {self._folder(t, batch_id, b) for t in SCHEMAS for b in touched}
+        in_use = {self._folder(t, v, b) for t in SCHEMAS for m in (old, new) for b, v in m.items()}
+        # Only folders of this run; those of earlier runs are left to whoever keeps the root.
+        for folder in self._made - in_use:
+            self._files.delete(self._jvm.org.apache.hadoop.fs.Path(folder), True)
+        self._made &= in_use
 
 
 def apply_batch(store: LedgerStateStore, batch: DataFrame, batch_id: int,
                 with_summary: bool = True) -> None:
     """Merge one micro-batch of postings into the three tables."""
-    if store.latest_before(batch_id + 1) == batch_id:
-        return  # already committed: a replay after the commit marker was written
-    prev = store.latest_before(batch_id)
-    old_periods = store.read("periods", prev, PERIOD_SCHEMA)
-    incoming = _kept_periods(batch)
-    touched = incoming.select("tenancy_ref", "period_start")
-    merged = _kept_periods(
-        old_periods.join(touched, ["tenancy_ref", "period_start"], "left_semi")
-        .unionByName(incoming)
-    )
-    periods = old_periods.join(touched, ["tenancy_ref", "period_start"], "left_anti").unionByName(
-        merged
-    )
-    store.write(periods, "periods", batch_id)
-    periods = store.read("periods", batch_id, PERIOD_SCHEMA)
-
-    months = touched.select(
-        "tenancy_ref", F.trunc("period_start", "month").alias("month")
-    ).distinct()
-    fresh_status = L.monthly_arrears_status(
+    done = store.committed()
+    if batch_id in done:
+        return  # a replay after the commit marker was written
+    old = store.versions(store.latest_before(batch_id))
+    # Read the batch once; what is left of it is one row per tenancy and period.
+    incoming = materialize(_kept_periods(batch))
+    touched = [r[0] for r in incoming.select(store.bucket()).distinct().collect()]
+    held = {b: v for b, v in old.items() if b in set(touched)}
+
+    store.write(_kept_periods(store.read("periods", held, PERIOD_SCHEMA).unionByName(incoming)),
+                "periods", batch_id)
+    new = dict.fromkeys(touched, batch_id)
+    periods = store.read("periods", new, PERIOD_SCHEMA)
+    months = incoming.select("tenancy_ref", F.trunc("period_start", "month").alias("month")).distinct()
+    fresh = L.monthly_arrears_status(
         periods.withColumn("month", F.trunc("period_start", "month"))
-        .join(months, ["tenancy_ref", "month"], "left_semi")
-        .drop("month")
-    )
-    old_status = store.read("status", prev, STATUS_SCHEMA)
-    status = old_status.join(months, ["tenancy_ref", "month"], "left_anti").unionByName(
-        fresh_status
-    )
-    store.write(status, "status", batch_id)
+        .join(months, ["tenancy_ref", "month"], "left_semi").drop("month"))
+    status = store.read("status", held, STATUS_SCHEMA).join(months, ["tenancy_ref", "month"], "left_anti")
+    store.write(status.unionByName(fresh), "status", batch_id)
 
     if with_summary:
-        status = store.read("status", batch_id, STATUS_SCHEMA)
         tenancies = months.select("tenancy_ref").distinct()
-        fresh_summary = L.tenancy_arrears_summary(
-            status.join(tenancies, "tenancy_ref", "left_semi")
-        )
-        old_summary = store.read("summary", prev, SUMMARY_SCHEMA)
-        summary = old_summary.join(tenancies, "tenancy_ref", "left_anti").unionByName(
-            fresh_summary
-        )
-        store.write(summary, "summary", batch_id)
-    store.commit(batch_id)
+        status = store.read("status", new, STATUS_SCHEMA)
+        fresh = L.tenancy_arrears_summary(status.join(tenancies, "tenancy_ref", "left_semi"))
+        summary = store.read("summary", held, SUMMARY_SCHEMA).join(tenancies, "tenancy_ref", "left_anti")
+        store.write(summary.unionByName(fresh), "summary", batch_id)
+    store.commit(batch_id, touched)
 
 
 def _stream_folder(spark: SparkSession, source: str) -> tuple[str, str | None]:

@@ -5,7 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from rentlens.plans import ledger as ledger_plans
+from rentlens.plans import ledger as ledger_plans, streaming as plans
 from rentlens.streaming import ledger_stream as S
 from tests.conftest import assert_rows_equal, data_dir
 
@@ -54,3 +54,49 @@ def test_stream_with_restart_matches_batch(spark, scratch_dir, dataset):
     summary = ledger_plans.tenancy_arrears_summary(spark, base)
     cols = summary.columns
     assert_rows_equal(_rows(store.latest("summary"), cols), _rows(summary, cols))
+
+
+def test_query_resumes_and_replays_change_nothing(spark, scratch_dir):
+    """The registered query reads new files only; a replayed batch leaves the state as it is."""
+    base, root = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "state")
+    source = os.path.join(base, "rent_ledger.parquet")
+    os.makedirs(source)
+    staged = _split_ledger(os.path.join(data_dir("sf0.01"), "rent_ledger.parquet"), scratch_dir, 3)
+    for n, path in enumerate(staged):
+        os.link(path, os.path.join(source, os.path.basename(path)))
+        got = plans.ledger_stream_status(spark, base, root)
+        store = S.LedgerStateStore(spark, f"{root}/state")
+        assert len(store.committed()) == n + 1
+    cols = got.columns
+    want = _rows(got, cols)
+    assert_rows_equal(want, _rows(ledger_plans.monthly_arrears_status(spark, data_dir("sf0.01")), cols))
+    S.apply_batch(store, spark.read.parquet(staged[-1]), store.committed()[-1])
+    assert _rows(store.latest("status"), cols) == want
+
+
+def test_small_batch_rewrites_its_buckets_only(spark, scratch_dir):
+    """One made-up posting touches one bucket; replaced versions of the run go."""
+    store = S.LedgerStateStore(spark, os.path.join(scratch_dir, "state"), buckets=8)
+    ledger = spark.read.parquet(os.path.join(data_dir("sf0.001"), "rent_ledger.parquet"))
+    S.apply_batch(store, ledger, 0)
+    one = ledger.where("arrears_amount is not null").limit(1)
+    for batch_id in (1, 2, 3):
+        S.apply_batch(store, one, batch_id)
+    versions = store.versions(3)
+    assert sorted(versions.values()) == [0] * 7 + [3]
+    bucket = next(b for b, v in versions.items() if v == 3)
+    kept = [v for v in range(4) if os.path.exists(f"{store.root}/periods/v={v}/bucket={bucket}")]
+    assert kept == [2, 3]
+
+
+def test_unreadable_log_is_an_error(spark, scratch_dir):
+    store = S.LedgerStateStore(spark, os.path.join(scratch_dir, "state"))
+    assert store.committed() == []
+    ledger = spark.read.parquet(os.path.join(data_dir("sf0.001"), "rent_ledger.parquet"))
+    S.apply_batch(store, ledger, 0)
+    # Damage the marker on purpose.
+    with open(f"{store.root}/_commits/b=0", "w") as file:
+        file.write("{")
+    with pytest.raises(Exception):
+        S.apply_batch(store, ledger, 1)
+    assert store.committed() == [0]
