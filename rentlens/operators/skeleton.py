@@ -164,27 +164,36 @@ def _attribute_columns(spec: AttributeSpec) -> list[Column]:
     return cols
 
 
-def attach_attributes(
-    df: DataFrame,
+def attribute_versions(
     elements: DataFrame,
     specs: Iterable[AttributeSpec] = ATTRIBUTE_SPECS,
     cutoff: str = ATTRIBUTE_CUTOFF,
 ) -> DataFrame:
-    """Left-join one column group per attribute spec onto rows keyed by property.
+    """One row per property with an array of matching versions for each spec.
 
-    Each spec's rows are a filtered, column-pruned scan of the element table
-    (the code and cutoff conditions reach the Parquet reader), joined on
-    ``property_ref``.  Every matching version adds a row, exactly as a chain
-    of SQL left joins would; the fan-out is part of the table's definition.
+    The element table is read and grouped once, whatever the number of specs.  Garden
+    elements are counted along the way.  A property has few elements, which bounds the
+    arrays; repeated deliveries stay repeated.
+    """
+    groups = [
+        F.collect_list(F.when(attribute_condition(s, cutoff), F.struct(*_attribute_columns(s)))).alias(f"_{s.column}")
+        for s in specs
+    ]
+    return elements.groupBy("property_ref").agg(
+        *groups, F.count_if(F.col("element_code") == GARDEN_CODE).alias("_gardens"))
+
+
+def widen_versions(df: DataFrame, specs: Iterable[AttributeSpec] = ATTRIBUTE_SPECS) -> DataFrame:
+    """Expand the arrays of :func:`attribute_versions` into column groups.
+
+    Every version adds a row, exactly as a chain of SQL left joins would; the fan-out
+    is part of the table's definition.
     """
-    specs = list(specs)
-    out = df
     for spec in specs:
-        side = elements.where(attribute_condition(spec, cutoff)).select(
-            "property_ref", *_attribute_columns(spec)
-        )
-        out = out.join(side, "property_ref", "left")
-    return out
+        held = f"_{spec.column}"
+        names = [c for c in df.columns if c != held]
+        df = df.select(*names, F.explode_outer(held).alias(held)).select(*names, f"{held}.*")
+    return df
 
 
 def property_attributes_wide(
@@ -194,10 +203,11 @@ def property_attributes_wide(
 
     A property gets the product over codes of max(1, matching versions) rows.
     """
-    properties = elements.select("property_ref").distinct()
-    return attach_attributes(properties, elements, ATTRIBUTE_SPECS, cutoff).select(
-        "property_ref", *ATTRIBUTE_COLUMNS
-    )
+    versions = attribute_versions(elements, cutoff=cutoff)
+    # A missing key joins nothing in SQL, so it has no versions.
+    known = versions.select("property_ref", *[
+        F.when(F.col("property_ref").isNotNull(), F.col(c)).alias(c) for c in versions.columns[1:]])
+    return widen_versions(known).select("property_ref", *ATTRIBUTE_COLUMNS)
 
 
 SKELETON_COLUMNS: tuple[str, ...] = (
@@ -251,21 +261,26 @@ def tenancy_skeleton(
     addresses = tables["addresses"].select("address_refno", "postcode")
     elements = tables["property_elements"]
 
-    base = (
+    # Side tables are brought to one row shape each before the wide rows exist, so
+    # those only move for their own keys: household, person, tenancy, property.
+    accounts = flag_exists(accounts, accounts_with_history(tables["hb_history"]), "account_number", "had_hb")
+    places = usages.join(addresses, "address_refno", "left")
+    properties = (
+        holdings.join(places, "property_ref", "left")
+        .join(attribute_versions(elements, cutoff=cutoff), "property_ref", "left")
+    )
+    wide = (
         instances.join(persons, "household_ref", "inner")
         .join(parties, "person_ref", "inner")
         .join(accounts, "tenancy_ref", "inner")
+        .join(tenancies, "tenancy_ref", "left")
+        .join(properties, "tenancy_ref", "left")
+        .withColumn("has_garden", (F.coalesce("_gardens", F.lit(0)) > 0).cast("int"))
+        # One row per garden element.
+        .withColumn("_gardens", F.explode(F.sequence(F.lit(1).cast("long"), F.greatest("_gardens", F.lit(1)))))
+        .drop("_gardens")
     )
-    base = flag_exists(base, accounts_with_history(tables["hb_history"]), "account_number", "had_hb")
-    wide = (
-        base.join(tenancies, "tenancy_ref", "left")
-        .join(holdings, "tenancy_ref", "left")
-        .join(usages, "property_ref", "left")
-        .join(addresses, "address_refno", "left")
-        .join(garden_rows(elements), "property_ref", "left")
-        .withColumn("has_garden", F.coalesce(F.col("has_garden"), F.lit(0)))
-    )
-    wide = attach_attributes(wide, elements, ATTRIBUTE_SPECS, cutoff)
+    wide = widen_versions(wide)
     excluded = list(excluded_tenancies)
     keep = F.col("tenancy_ref").isNotNull() & (F.col("main_tenant_indicator") == "Y")
     if excluded:
@@ -273,15 +288,43 @@ def tenancy_skeleton(
     return wide.where(keep).select(*SKELETON_COLUMNS)
 
 
-def skeleton_row_multiplicity(skeleton: DataFrame) -> DataFrame:
-    """Rows per tenancy in the wide table and the distinct entities behind them."""
+def skeleton_row_multiplicity(tables: dict[str, DataFrame], cutoff: str = ATTRIBUTE_CUTOFF) -> DataFrame:
+    """Rows per tenancy in the wide table and the distinct entities behind them.
+
+    Rows are never built: a tenancy has the product of its matching people, accounts
+    and records, times the sum over its holdings of their addresses and versions.
+    """
+    number = lambda c: F.greatest(F.coalesce(c, F.lit(0)), F.lit(1))
+    people = (
+        tables["tenancy_instances"]
+        .where(F.col("tenancy_ref").isNotNull() & (F.col("main_tenant_indicator") == "Y"))
+        .select("tenancy_ref", "household_ref")
+        .join(tables["household_persons"].select("household_ref", "person_ref"), "household_ref")
+        .join(tables["parties"].select("person_ref"), "person_ref")
+        .groupBy("tenancy_ref").agg(F.count("*").alias("p"), F.count_distinct("person_ref").alias("persons"))
+    )
+    accounts = rent_accounts(tables["revenue_accounts"]).groupBy("tenancy_ref").agg(
+        F.count("*").alias("a"), F.count_distinct("account_number").alias("accounts"))
+    records = tables["tenancies"].groupBy("tenancy_ref").agg(F.count("*").alias("t"))
+    addresses = tables["addresses"].groupBy("address_refno").agg(F.count("*").alias("n"))
+    places = tables["address_usages"].join(addresses, "address_refno", "left").groupBy("property_ref").agg(
+        F.sum(number(F.col("n"))).alias("u"))
+    fan_out = number(F.count_if(F.col("element_code") == GARDEN_CODE))
+    for spec in ATTRIBUTE_SPECS:
+        fan_out = fan_out * number(F.count_if(attribute_condition(spec, cutoff)))
+    versions = tables["property_elements"].groupBy("property_ref").agg(fan_out.alias("v"))
+    holdings = (
+        tables["tenancy_holdings"].select("tenancy_ref", "property_ref")
+        .join(places, "property_ref", "left").join(versions, "property_ref", "left")
+        .groupBy("tenancy_ref").agg(
+            F.sum(number(F.col("u")) * number(F.col("v"))).alias("h"),
+            F.count_distinct("property_ref").alias("properties"))
+    )
+    rows = F.col("p") * F.col("a") * number(F.col("t")) * number(F.col("h"))
     return (
-        skeleton.groupBy("tenancy_ref")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("person_ref").alias("persons"),
-            F.count_distinct("account_number").alias("accounts"),
-            F.count_distinct("property_ref").alias("properties"),
-        )
+        people.join(accounts, "tenancy_ref").join(records, "tenancy_ref", "left")
+        .join(holdings, "tenancy_ref", "left")
+        .select("tenancy_ref", rows.alias("rows"), "persons", "accounts",
+                F.coalesce("properties", F.lit(0)).cast("long").alias("properties"))
         .withColumn("one_row_per_person", F.col("rows") == F.col("persons"))
     )

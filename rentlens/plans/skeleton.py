@@ -70,7 +70,7 @@ def tenancy_skeleton(spark: SparkSession, base_dir: str, excluded_tenancies=())
 
 def skeleton_row_multiplicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per tenancy in the wide table and the entities behind them."""
-    return ops.skeleton_row_multiplicity(tenancy_skeleton(spark, base_dir))
+    return ops.skeleton_row_multiplicity(load_tables(spark, base_dir, SKELETON_TABLES))
 
 
 # Reference SQL (DuckDB) --------------------------------------------------
