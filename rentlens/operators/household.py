@@ -476,14 +476,16 @@ def event_indicator_counts(
     )
     recoded = recode(_with_disability(rows), vocab.rules)
     names = [name for _, _, name in vocab.indicators()]
-    sums = recoded.select("tenancy_ref", "event_date", *vocab.indicator_columns()).groupBy(
-        "tenancy_ref", "event_date"
-    ).agg(*[F.sum(F.col(f"`{n}`")).cast("bigint").alias(n) for n in names])
+    # Names may differ in case alone, which column names can't.
+    places = [f"i{k}" for k in range(len(names))]
+    flags = recoded.select("tenancy_ref", "event_date", *vocab.indicator_columns()).toDF(
+        "tenancy_ref", "event_date", *places)
+    sums = flags.groupBy("tenancy_ref", "event_date").agg(*[F.sum(p).cast("bigint").alias(p) for p in places])
     return sums.select(
         "tenancy_ref",
         "event_date",
         F.inline(F.array(*[
-            F.struct(F.lit(n).alias("indicator"), F.col(f"`{n}`").alias("head_count"))
-            for n in names
+            F.struct(F.lit(n).alias("indicator"), F.col(p).alias("head_count"))
+            for n, p in zip(names, places)
         ])),
     )

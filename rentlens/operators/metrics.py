@@ -128,7 +128,8 @@ def running_totals_desc(counts: DataFrame, order_col: str, sum_cols: Sequence[st
         F.percentile_approx(order_col, [i / buckets for i in range(1, buckets)], 10 * buckets)
         .alias("q")
     ).first()["q"]
-    splits = [float("-inf")] + sorted(set(float(x) for x in (cuts or []))) + [float("inf")]
+    # An empty table has no cut points; a bucketizer needs one all the same.
+    splits = [float("-inf")] + sorted(set(float(x) for x in (cuts or [0.0]))) + [float("inf")]
     bucketed = Bucketizer(
         splits=splits, inputCol=order_col, outputCol="_bucket", handleInvalid="keep"
     ).transform(counts)
@@ -152,8 +153,7 @@ def running_totals_desc(counts: DataFrame, order_col: str, sum_cols: Sequence[st
     )
 
 
-def _curve_base(scored: DataFrame, label: str, score: str) -> DataFrame:
-    counts = materialize(score_counts(scored, label, score))
+def _curve_base(counts: DataFrame) -> DataFrame:
     totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     return running_totals_desc(counts, "threshold", ["pos", "neg"]).crossJoin(
         F.broadcast(totals)
@@ -162,7 +162,7 @@ def _curve_base(scored: DataFrame, label: str, score: str) -> DataFrame:
 
 def roc_curve(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """False and true positive rate at every distinct score threshold."""
-    base = _curve_base(scored, label, score)
+    base = _curve_base(materialize(score_counts(scored, label, score)))
     return base.select(
         "threshold",
         F.try_divide(F.col("cum_neg").cast("double"), F.col("N").cast("double")).alias("fpr"),
@@ -173,7 +173,7 @@ def roc_curve(scored: DataFrame, label: str = "label", score: str = "score") ->
 def precision_recall_curve(scored: DataFrame, label: str = "label",
                            score: str = "score") -> DataFrame:
     """Precision and recall at every distinct score threshold."""
-    base = _curve_base(scored, label, score)
+    base = _curve_base(materialize(score_counts(scored, label, score)))
     return base.select(
         "threshold",
         F.col("cum_pos").alias("tp"),
@@ -190,17 +190,12 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> Da
     Each distinct score contributes its positives times the negatives scored
     strictly below it, plus half its own positive-negative ties.
     """
-    base = _curve_base(scored, label, score)
+    counts = materialize(score_counts(scored, label, score))
+    base = _curve_base(counts)
     contrib = F.col("pos") * (F.col("N") - F.col("cum_neg")) + 0.5 * F.col("pos") * F.col("neg")
-    agg = base.agg(
-        F.sum(contrib.cast("double")).alias("u"),
-        F.first("P").alias("P"),
-        F.first("N").alias("N"),
-    )
-    totals = scored.agg(
-        F.count_if(F.col(label) == 1).alias("positives"),
-        F.count_if(F.col(label) == 0).alias("negatives"),
-    )
+    agg = base.agg(F.sum(contrib.cast("double")).alias("u"))
+    totals = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(name)
+                          for c, name in (("pos", "positives"), ("neg", "negatives"))])
     return totals.crossJoin(agg).select(
         "positives",
         "negatives",

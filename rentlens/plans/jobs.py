@@ -41,10 +41,9 @@ MODELLING_SCHEMA = T.StructType([
 ])
 
 
-def read_modelling_csv(spark: SparkSession, path: str, labelled: bool = True) -> DataFrame:
-    schema = MODELLING_SCHEMA if labelled else T.StructType(
-        [f for f in MODELLING_SCHEMA.fields if f.name != "last_arrears_status"])
-    return read_csv(spark, path, schema)
+def read_modelling_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The modelling table with its declared types; the label may be missing."""
+    return read_csv(spark, path, MODELLING_SCHEMA)
 
 
 def score_table(model: PipelineModel, table: DataFrame) -> DataFrame:
@@ -92,10 +91,7 @@ def train(spark: SparkSession, input_path: str, output_path: str, model_path: st
 
 
 def predict(spark: SparkSession, input_path: str, output_path: str, model_path: str) -> None:
-    table = read_csv(spark, input_path, None)
-    cast = [F.col(f.name).cast(f.dataType).alias(f.name) for f in MODELLING_SCHEMA.fields
-            if f.name in table.columns]
-    scored = score_table(PipelineModel.load(model_path), table.select(*cast))
+    scored = score_table(PipelineModel.load(model_path), read_modelling_csv(spark, input_path))
     write_csv(scored, output_path)
 
 

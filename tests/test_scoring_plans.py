@@ -63,3 +63,11 @@ def test_single_class_gives_null_auc(spark):
     row = M.roc_auc(df).first()
     assert row["negatives"] == 0 and row["auc"] is None
     assert M.hard_label_auc(df).first()["auc"] is None
+
+
+def test_empty_scores_give_empty_curves(spark):
+    from rentlens.operators import metrics
+
+    empty = spark.createDataFrame([], "label int, score double")
+    assert metrics.roc_curve(empty).count() == metrics.precision_recall_curve(empty).count() == 0
+    assert tuple(metrics.roc_auc(empty).first()) == (0, 0, None)
