@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.operators import ledger as ops
-from rentlens.sources import scan_table, write_csv, write_table
+from rentlens.sources import scan_table, write_table
 
 
 def ledger(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,19 +48,6 @@ def numeric_profile_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.effective_balance_profile(effective_ledger(spark, base_dir))
 
 
-def write_event_feeds(streaks: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write the arrears events as two CSV feeds, one per account type.
-
-    Returns the folder written for each feed (``monthly`` and ``weekly``).
-    """
-    paths = {}
-    for kind in ("monthly", "weekly"):
-        path = f"{out_dir.rstrip('/')}/{kind}"
-        write_csv(streaks.where(F.col("tenancy_type") == kind), path)
-        paths[kind] = path
-    return paths
-
-
 def write_effective_ledger(spark: SparkSession, base_dir: str, out_path: str) -> None:
     """Materialise the effective ledger as a Parquet table."""
     write_table(effective_ledger(spark, base_dir), out_path)
