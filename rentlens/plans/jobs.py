@@ -22,11 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentlens.operators import metrics as M
 from rentlens.operators import models as ops
-from rentlens.operators import selection as sel
 from rentlens.operators.features import FeatureEncoder, numeric_columns, recode_model_table, text_columns
 from rentlens.operators.modelling import MODELLING_COLUMNS, hash_fraction
+from rentlens.plans.models import write_report
 from rentlens.session import build_session
 from rentlens.sources import read_csv, write_csv
 
@@ -73,19 +72,8 @@ def train(spark: SparkSession, input_path: str, output_path: str, model_path: st
     model = Pipeline(stages=[encoder, ops.make_classifier(algorithm)]).fit(train_df)
     model.write().overwrite().save(model_path)
     scored = ops.scored_rows(model, recoded.where(F.col("is_test")))
-    write_csv(scored.select("tenancy_ref", F.col("label").cast("int").alias("label"),
-                            "prediction", "probability"), f"{output_path}/scored_test_rows")
-    write_csv(M.roc_curve(scored, "label", "probability"), f"{output_path}/roc_points")
-    encoded_train = model.stages[0].transform(train_df)
-    cv = sel.cross_validate(encoded_train, lambda: ops.make_classifier(algorithm), folds)
-    report = {
-        "algorithm": algorithm,
-        "cv_accuracy": [r["accuracy"] for r in cv],
-        "cv_mean_accuracy": sel.mean_std([r["accuracy"] for r in cv])[0],
-        "test_auc": M.roc_auc(scored, "label", "probability").first()["auc"],
-    }
-    spark.createDataFrame([(json.dumps(report),)], "report string").coalesce(1).write.mode(
-        "overwrite").text(f"{output_path}/metrics")
+    scored = scored.select("tenancy_ref", F.col("label").cast("int").alias("label"), "prediction", "probability")
+    report = write_report(scored, model.stages[0].transform(train_df), algorithm, folds, output_path)
     train_df.unpersist()
     return report
 

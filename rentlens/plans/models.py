@@ -7,6 +7,7 @@ ledger and table joins behind it run once however many models are fitted.
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 
@@ -280,9 +281,47 @@ def load_stacking(path: str):
     return encoder, models, LogisticRegressionModel.load(f"{path}/meta")
 
 
-def train_arrears_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit the chosen model, save it, and score the test rows."""
-    return fit_and_score(spark, base_dir, CHOSEN_MODEL, model_dir(spark, CHOSEN_MODEL))
+def write_report(scored: DataFrame, train: DataFrame, algorithm: str, folds: int, output_path: str) -> dict:
+    """Write scored test rows, ROC points and metrics below ``output_path``.
+
+    The metrics are the cross-validated accuracy on ``train`` and the test AUC.
+    """
+    scored = materialize(scored)
+    write_csv(scored, f"{output_path}/scored_test_rows")
+    write_csv(M.roc_curve(scored, "label", "probability"), f"{output_path}/roc_points")
+    accuracy = [r["accuracy"] for r in sel.cross_validate(train, lambda: ops.make_classifier(algorithm), folds)]
+    report = {
+        "algorithm": algorithm,
+        "cv_accuracy": accuracy,
+        "cv_mean_accuracy": sel.mean_std(accuracy)[0],
+        "test_auc": M.roc_auc(scored, "label", "probability").first()["auc"],
+    }
+    scored.sparkSession.createDataFrame([(json.dumps(report),)], "report string").coalesce(1).write.mode(
+        "overwrite").text(f"{output_path}/metrics")
+    return report
+
+
+def train_arrears_model(spark: SparkSession, base_dir: str, algorithm: str = CHOSEN_MODEL,
+                        model_path: str | None = None, output_path: str | None = None,
+                        folds: int = FOLDS) -> DataFrame:
+    """Fit the chosen model, save it with its category levels, and score the test rows.
+
+    ``model_path`` is where :func:`score_tenancies` finds the model again.  With
+    ``output_path`` the scored rows, ROC points and cross-validated metrics are written
+    there too, which takes ``folds`` more fits.
+    """
+    prepared, encoder = prepared_split(spark, base_dir)
+    train = train_rows(prepared)
+    validate_model_input(train)
+    model = ops.make_classifier(algorithm).fit(train)
+    path = model_path or model_dir(spark, algorithm)
+    PipelineModel(stages=[encoder, model]).write().overwrite().save(path)
+    log.info("saved the %s model to %s", algorithm, path)
+    scored = ops.scored_rows(model, test_rows(prepared)).select(
+        "tenancy_ref", F.col("label").cast("int").alias("label"), "prediction", "probability")
+    if output_path:
+        write_report(scored, train, algorithm, folds, output_path)
+    return scored
 
 
 def score_tenancies(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
@@ -294,13 +333,7 @@ def score_tenancies(spark: SparkSession, base_dir: str, model_path: str | None =
     from rentlens.plans import jobs
 
     if model_path is None:
-        path = model_dir(spark, CHOSEN_MODEL)
-        if path is None:
-            prepared, encoder = prepared_split(spark, base_dir)
-            model = PipelineModel(stages=[encoder, ops.make_classifier(CHOSEN_MODEL).fit(
-                train_rows(prepared))])
-            return jobs.score_table(model, modelling_plans.modelling_table(spark, base_dir))
-        fit_and_score(spark, base_dir, CHOSEN_MODEL, path)
-        model_path = path
+        model_path = model_dir(spark, CHOSEN_MODEL)
+        train_arrears_model(spark, base_dir, model_path=model_path)
     return jobs.score_table(PipelineModel.load(model_path),
                             modelling_plans.modelling_table(spark, base_dir))

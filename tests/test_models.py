@@ -113,3 +113,16 @@ def test_command_line_train_and_predict(spark, scratch_dir):
     assert scored.columns == ["tenancy_ref", "prediction", "probability"]
     saved = json.loads(spark.read.text(os.path.join(out, "metrics")).first()["value"])
     assert saved["algorithm"] == "gradient_boosting"
+
+
+def test_trained_model_is_found_again(spark, scratch_dir):
+    """Train with every output, then score from the same path."""
+    base, path, out = data_dir("sf0.01"), f"{scratch_dir}/model", f"{scratch_dir}/out"
+    scored = plans.train_arrears_model(spark, base, "gradient_boosting", path, out, folds=2)
+    test = {r.tenancy_ref: r.probability for r in scored.collect()}
+    every = {r.tenancy_ref: r.probability for r in plans.score_tenancies(spark, base, path).collect()}
+    assert len(every) > len(test) and all(every[k] == pytest.approx(p) for k, p in test.items())
+    report = json.loads(spark.read.text(f"{out}/metrics").first()[0])
+    assert report["test_auc"] >= 0.95 and len(report["cv_accuracy"]) == 2
+    assert spark.read.option("header", "true").csv(f"{out}/scored_test_rows").count() == len(test)
+    assert spark.read.option("header", "true").csv(f"{out}/roc_points").count() > 1
