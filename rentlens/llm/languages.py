@@ -18,13 +18,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.window import Window
 
 from rentlens.llm.arrays import blocks
+from rentlens.llm.samples import hash_share
+from rentlens.session import materialize
 
 ORDER, DISCOUNT = 4, 0.75
 BLANK = 32
-#: Training texts per language, taken in an order that a hash of the text fixes.
+#: Training texts per language, at most or a few more, chosen by a hash of the text.
 TEXTS_PER_LANGUAGE = 2000
 
 
@@ -153,15 +154,17 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel | None:
     """Learn from rows (text, lang); None if no row has both a letter and a language.
 
-    At most ``texts_per_language`` whole texts of each language are used; a fifth of
-    them only calibrates.
+    About ``texts_per_language`` whole texts of each language are used at most; a fifth
+    of them only calibrates, unless a language has fewer than fifty.
     """
-    order = Window.partitionBy("lang").orderBy("h", "text")
-    taken = (labelled.where("lang is not null and text is not null")
-             .select("lang", "text", F.xxhash64("text").alias("h"))
-             .withColumn("place", F.row_number().over(order))
-             .where(F.col("place") <= texts_per_language))
-    counts = (taken.where("place % 5 != 0").select("lang", "text")
+    labelled = labelled.where("lang is not null and text is not null").select("lang", "text")
+    chosen, large = F.lit(False), []
+    for lang, rows in labelled.groupBy("lang").count().collect():
+        chosen |= (F.col("lang") == lang) & hash_share("text", texts_per_language, rows)
+        large += [lang] if rows >= 50 else []
+    held = F.col("lang").isin(large) & (F.pmod(F.xxhash64("text"), F.lit(5)) == 0)
+    taken = materialize(labelled.where(chosen).withColumn("held", held))
+    counts = (taken.where("not held").select("lang", "text")
               .mapInArrow(_count, "lang string, code long, n long")
               .groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas())
     models = {lang: CharacterModel(g.code.to_numpy(np.int64).view(np.uint64), g.n.to_numpy())
@@ -177,7 +180,7 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGU
                 [batch.column("lang"), pa.array(list(entropies), pa.list_(pa.float64())), pa.array(letters)],
                 names=["lang", "e", "letters"])
 
-    held = (taken.where("place % 5 = 0").select("lang", "text")
+    held = (taken.where("held").select("lang", "text")
             .mapInArrow(measure, "lang string, e array<double>, letters long").where("letters > 0").toPandas())
     held = held[held.lang.isin(model.names)]
     if len(held):

@@ -18,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from rentlens.llm.arrays import LOWER, blocks, words
+from rentlens.llm.samples import hash_share
 from rentlens.session import materialize
 
 STATES, OWN_CLASS, ENDINGS = 8, 2000, 512
 CLASSES = OWN_CLASS + ENDINGS + 1
 #: Words whose counts travel with the model; a bound on its size, not on the vocabulary.
 CARRIED = 1 << 17
+#: About so many texts find the start of the training, in so many rounds.
 SAMPLE, SAMPLE_ROUNDS = 2000, 12
 END = np.uint64(1)  # stands for the end of a text among word names
 BLOCK = 1 << 22
@@ -124,20 +126,24 @@ class LanguageModel:
 
     def __init__(self, counts: DataFrame) -> None:
         self.tokens, self.types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        top = counts.orderBy(F.desc("n"), "word").limit(CARRIED).toPandas()
-        top["kind"] = np.where((top.index < OWN_CLASS) & (top.kind != CLASSES - 1), top.index, top.kind)
-        top = top.assign(word=top.word.to_numpy(np.int64).view(np.uint64)).sort_values("word")
-        self.words, self.n = top.word.to_numpy(np.uint64), top.n.to_numpy(np.int64)
-        self.kind = top.kind.to_numpy(np.int64)
+        # Words from a least count upwards, so that no more than CARRIED come to the driver.
+        size = F.floor(F.log("n") * 50)
+        sizes = counts.groupBy(size.alias("size")).count().toPandas().sort_values("size", ascending=False)
+        fits = sizes["size"][sizes["count"].cumsum() <= CARRIED]
+        top = counts.where(size >= int(fits.min()) if len(fits) else F.lit(False)).toPandas()
+        top = top.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
+        shared, n = top.kind.to_numpy(np.int64), top.n.to_numpy(np.int64)
+        own = (np.arange(len(top)) < OWN_CLASS) & (shared != CLASSES - 1)
+        kind = np.where(own, np.arange(len(top)), shared)
         # Each class holds its known words, by count plus one, and one unknown word.
-        shared = counts.groupBy("kind").agg(F.sum(F.col("n") + 1).alias("n")).toPandas()
         mass = np.ones(CLASSES)
-        mass[shared.kind.to_numpy(np.int64)] += shared.n.to_numpy(np.float64)
-        own = self.kind < OWN_CLASS
-        before = counts.orderBy(F.desc("n"), "word").limit(OWN_CLASS).where(F.col("kind") != CLASSES - 1)
-        moved = before.groupBy("kind").agg(F.sum(F.col("n") + 1).alias("n")).toPandas()
-        mass[moved.kind.to_numpy(np.int64)] -= moved.n.to_numpy(np.float64)
-        mass[self.kind[own]] += self.n[own] + 1
+        whole = counts.groupBy("kind").agg(F.sum(F.col("n") + 1).alias("n")).toPandas()
+        mass[whole.kind.to_numpy(np.int64)] += whole.n.to_numpy(np.float64)
+        np.subtract.at(mass, shared[own], n[own] + 1.0)
+        mass[kind[own]] += n[own] + 1
+        names = top.word.to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(names)
+        self.words, self.n, self.kind = names[order], n[order], kind[order]
         self.mass, self.states = mass, HiddenMarkovModel(mass)
 
     def look_up(self, names: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,7 +179,8 @@ def _round(texts: DataFrame, model: LanguageModel) -> None:
 def fit_language_model(texts: DataFrame, counts: DataFrame) -> LanguageModel:
     """Train on column text of ``texts``, whose :func:`word_counts` are ``counts``."""
     model = LanguageModel(counts)
-    sample = materialize(texts.select("text").orderBy(F.xxhash64("text"), "text").limit(SAMPLE).repartition(8))
+    ends = counts.where(F.col("word") == int(END)).first()
+    sample = materialize(texts.where(hash_share("text", SAMPLE, ends.n if ends else 0)).select("text").repartition(8))
     for _ in range(SAMPLE_ROUNDS):
         _round(sample, model)
     _round(texts, model)

@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from rentlens.llm.arrays import LOWER, blocks, span_names, words
+from rentlens.llm.samples import hash_share
 
 BUCKETS, WIDTH, ECHO = 8192, 64, 0
-#: Labelled texts that the network learns from at most, in an order fixed by a hash.
+#: Labelled texts, chosen by a hash, that the network learns from at most, or a few more.
 LEARNED = 20_000
 BLOCK = 1 << 18
 
@@ -153,9 +154,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     labelled text every score is one half.
     """
     vectors = word_vectors(docs, text_col)
-    chosen = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1))
-              .groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("label"))
-              .orderBy(F.xxhash64("id"), "id").limit(learned))
+    usable = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1))
+              .groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("label")))
+    chosen = usable.where(hash_share("id", learned, usable.count()))
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,7 +166,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
                 names=["id", "label", "x"])
 
     found = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-             .join(F.broadcast(chosen), "id")  # at most ``learned`` rows
+             .join(F.broadcast(chosen), "id")  # about ``learned`` rows at most
              .mapInArrow(pool, "id long, label int, x array<float>").toPandas())
     found = found.sort_values("id", kind="stable")
     x = np.stack(found.x.to_numpy()).astype(np.float64) if len(found) else np.zeros((0, WIDTH))
