@@ -63,15 +63,6 @@ def _with_interval(spells: DataFrame) -> DataFrame:
     )
 
 
-def tenancies_missing_birth_dates(joined: DataFrame) -> DataFrame:
-    """Tenancies with at least one joined member of unknown birth date."""
-    return (
-        joined.where(F.col("date_of_birth").isNull())
-        .select("tenancy_ref")
-        .distinct()
-    )
-
-
 def household_membership(
     spells: DataFrame, parties: DataFrame, excluded_persons: Iterable[int] = ()
 ) -> DataFrame:
@@ -81,14 +72,14 @@ def household_membership(
     person's demographics (people unknown to ``parties`` drop out); drop every
     tenancy where any joined member lacks a birth date; move a move-in forward
     to a later birth date (null when born after moving out); drop rows with no
-    move-in.  The birth-date gate is an anti join against the (small, already
-    de-duplicated) set of failing tenancies, which a skewed tenancy cannot
-    overload the way a window over all its members could.
+    move-in.  The birth-date gate looks at all rows of a tenancy at once; a tenancy
+    has few spells, and this way both tables are read once.
     """
     joined = _with_interval(valid_spells(spells, excluded_persons)).join(
         parties, "person_ref", "inner"
     )
-    gated = joined.join(tenancies_missing_birth_dates(joined), "tenancy_ref", "left_anti")
+    undated = F.count_if(F.col("date_of_birth").isNull()).over(Window.partitionBy("tenancy_ref"))
+    gated = joined.withColumn("undated", undated).where("undated = 0 or tenancy_ref is null")
     clamped = gated.withColumn(
         "move_in_date",
         D.clamp_to_birth(F.col("move_in_date"), F.col("move_out_date"), F.col("date_of_birth")),
@@ -388,24 +379,25 @@ def household_composition_at(members: DataFrame, on_date: dt.date | str) -> Data
     """
     day = F.lit(on_date).cast("date")
     resident = D.strictly_within(day, F.col("move_in_date"), F.col("move_out_date"))
+    # People away on that day stay as one nameless group, so every tenancy keeps a row.
+    here = F.col("person_ref").isNotNull()
     chosen = (
-        members.where(resident)
+        members.withColumn("person_ref", F.when(resident, F.col("person_ref")))
         .groupBy("tenancy_ref", "person_ref")
         .agg(_choose_person_row().alias("p"))
         .select(
             "tenancy_ref",
             "person_ref",
-            F.col("p.main_tenant_indicator").alias("main_tenant_indicator"),
-            D.age_at(day, F.col("p.date_of_birth")).alias("age"),
+            F.when(here, F.col("p.main_tenant_indicator")).alias("main_tenant_indicator"),
+            F.when(here, D.age_at(day, F.col("p.date_of_birth"))).alias("age"),
         )
     )
-    feats = chosen.groupBy("tenancy_ref").agg(*_composition_aggs())
-    every = members.select("tenancy_ref").distinct()
-    return every.join(feats, "tenancy_ref", "left").select(
+    return chosen.groupBy("tenancy_ref").agg(*_composition_aggs()).select(
         "tenancy_ref",
-        F.coalesce(F.col("num_people"), F.lit(0)).alias("num_people"),
-        *[F.col(c) for c in ("num_children", "num_adults", "num_oaps",
-                             "avg_adult_age", "main_ten_age")],
+        "num_people",
+        *[_null_when_empty(c) for c in ("num_children", "num_adults", "num_oaps")],
+        "avg_adult_age",
+        "main_ten_age",
     )
 
 

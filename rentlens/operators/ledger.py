@@ -208,20 +208,29 @@ def ledger_ingest_validation(ledger: DataFrame, late_after_days: int = 31) -> Da
     a null amount, entries posted more than ``late_after_days`` after their
     period, and entries overridden by a later posting of the same period.
     """
-    entries = unique_postings(ledger)
-    kept = effective_ledger(ledger).select("entry_id", F.lit(True).alias("kept"))
     late_cut = F.date_add(F.col("period_start"), late_after_days).cast("timestamp_ntz")
+    # The kept posting of a period lies in the last month with an amount, so counts per
+    # month tell how many were overridden, and the ledger is read once.
+    months = unique_postings(ledger).groupBy(
+        "tenancy_ref", "period_start", F.trunc("posted_at", "month").alias("posting_month")
+    ).agg(
+        F.sum("copies").alias("rows"),
+        F.count(F.lit(1)).alias("entries"),
+        F.count("arrears_amount").alias("amounts"),
+        F.count_if(F.col("posted_at") > late_cut).alias("late"),
+    )
+    with_amount = F.when(F.col("amounts") > 0, F.coalesce("posting_month", F.lit("0001-01-01").cast("date")))
+    last = F.max(with_amount).over(Window.partitionBy("tenancy_ref", "period_start"))
+    kept = F.coalesce((with_amount == F.col("last")).cast("int"), F.lit(0))
     return (
-        entries.join(kept, "entry_id", "left")
-        .groupBy(F.trunc("posted_at", "month").alias("posting_month"))
+        months.withColumn("last", last)
+        .groupBy("posting_month")
         .agg(
-            F.sum("copies").cast("bigint").alias("rows"),
-            F.count(F.lit(1)).alias("entries"),
-            F.count_if(F.col("arrears_amount").isNull()).alias("null_amounts"),
-            F.count_if(F.col("posted_at") > late_cut).alias("late_entries"),
-            F.count_if(
-                F.col("arrears_amount").isNotNull() & F.col("kept").isNull()
-            ).alias("superseded"),
+            F.sum("rows").cast("bigint").alias("rows"),
+            F.sum("entries").cast("bigint").alias("entries"),
+            F.sum(F.col("entries") - F.col("amounts")).cast("bigint").alias("null_amounts"),
+            F.sum("late").cast("bigint").alias("late_entries"),
+            F.sum(F.col("amounts") - kept).cast("bigint").alias("superseded"),
         )
         .select(
             "posting_month",
