@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from rentlens.operators import features as feat
 from rentlens.operators import modelling as ops
 from rentlens.plans import ledger as ledger_plans
 from rentlens.plans.ledger import SUMMARY_CTE
-from rentlens.session import materialize
+from rentlens.session import materialize, work_root
 from rentlens.sources import load_tables, write_csv
 
 MODEL_TABLES = (
@@ -77,9 +79,14 @@ def encode_model_table(table: DataFrame, seed: int = SPLIT_SEED,
     return prepared, encoder
 
 
-def prepare_model_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Labelled feature map per tenancy with the seeded train/test flag."""
-    prepared, _ = encode_model_table(modelling_table(spark, base_dir))
+def prepare_model_table(spark: SparkSession, base_dir: str, encoder_path: str | None = None) -> DataFrame:
+    """Labelled feature map per tenancy with the seeded train/test flag.
+
+    The fitted levels are saved to ``encoder_path``, by default a fresh folder below
+    the checkpoint folder.
+    """
+    path = encoder_path or f"{work_root(spark)}/rentlens-models/encoder-{uuid.uuid4().hex}"
+    prepared, _ = encode_model_table(modelling_table(spark, base_dir), encoder_path=path)
     return prepared.drop("features_vec")
 
 

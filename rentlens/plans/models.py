@@ -12,6 +12,7 @@ import logging
 import uuid
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ LEAKING_FEATURE = "current_arrears_length"
 FOLDS = 10
 
 
-def model_dir(spark: SparkSession, name: str) -> str | None:
+def model_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for a saved model under the shared checkpoint folder."""
     return f"{work_root(spark)}/rentlens-models/{name}-{uuid.uuid4().hex}"
 
@@ -55,7 +56,7 @@ def prepared_split(spark: SparkSession, base_dir: str, exclude=()):
     prepared, encoder = modelling_plans.encode_model_table(
         modelling_plans.modelling_table(spark, base_dir), exclude=exclude
     )
-    return materialize(prepared), encoder
+    return materialize(prepared.drop("features")), encoder
 
 
 def train_rows(prepared: DataFrame) -> DataFrame:
@@ -174,11 +175,15 @@ def compare_models(spark: SparkSession, base_dir: str, output_path: str | None =
 
 def leakage_ablation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test metrics of the chosen model with and without the leaking predictor."""
+    prepared, encoder = prepared_split(spark, base_dir)
+    validate_model_input(train_rows(prepared))
+    others = [i for i, n in enumerate(encoder.feature_names()) if n != LEAKING_FEATURE]
+    fewer = VectorSlicer(inputCol="features_vec", outputCol="fewer", indices=others).transform(prepared)
+    fewer = fewer.drop("features_vec").withColumnRenamed("fewer", "features_vec")
     rows = []
-    for variant, exclude in (("all", ()), (f"without_{LEAKING_FEATURE}", (LEAKING_FEATURE,))):
-        prepared, _ = prepared_split(spark, base_dir, exclude=exclude)
-        model = ops.make_classifier(CHOSEN_MODEL).fit(train_rows(prepared))
-        rows.append((variant, *_leaderboard_row(variant, ops.scored_rows(model, test_rows(prepared)))[1:]))
+    for variant, table in (("all", prepared), (f"without_{LEAKING_FEATURE}", fewer)):
+        model = ops.make_classifier(CHOSEN_MODEL).fit(train_rows(table))
+        rows.append(_leaderboard_row(variant, ops.scored_rows(model, test_rows(table))))
     return spark.createDataFrame(
         rows, "variant string, accuracy double, weighted_f1 double, auc double"
     )
@@ -226,9 +231,10 @@ def hyperparameter_search(spark: SparkSession, base_dir: str, k: int = FOLDS,
     """Cross-validated macro precision and recall of the tuning candidates.
 
     For each metric's best candidate a test-row report (precision, recall,
-    F1 per class) is computed; it is written under ``report_path`` when given
-    and logged otherwise.
+    F1 per class) is written below ``report_path``, by default a fresh folder beside
+    the saved models.
     """
+    report_path = report_path or model_dir(spark, "tuning")
     prepared, _ = prepared_split(spark, base_dir)
     train, test = train_rows(prepared), test_rows(prepared)
     rows = sel.grid_search(train, CHOSEN_MODEL, sel.TUNING_GRIDS, k)
@@ -237,10 +243,7 @@ def hyperparameter_search(spark: SparkSession, base_dir: str, k: int = FOLDS,
         if r["best"]:
             model = ops.make_classifier(CHOSEN_MODEL, **candidates[r["candidate"]]).fit(train)
             report = M.classification_report(ops.scored_rows(model, test))
-            if report_path:
-                write_csv(report, f"{report_path}/{r['metric']}-{r['candidate']}")
-            else:
-                log.info("best %s candidate %s: %s", r["metric"], r["candidate"], report.collect())
+            write_csv(report, f"{report_path}/{r['metric']}-{r['candidate']}")
     return spark.createDataFrame(
         [(r["metric"], r["candidate"], r["mean_score"], r["std_score"], r["best"]) for r in rows],
         "metric string, candidate string, mean_score double, std_score double, best boolean",
