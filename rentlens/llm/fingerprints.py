@@ -35,7 +35,7 @@ def _rank(draw: int) -> Column:
     """Rank of a word in one draw, above the name of its sample; smallest wins."""
     bits = F.xxhash64("word", F.lit(draw))
     more = F.xxhash64(bits)
-    half = lambda x, shift: (F.shiftrightunsigned(x, shift).bitwiseAND(F.lit(0x7FFFFFFF)) + 0.5) / 2.0**31
+    half = lambda x, shift: (F.shiftrightunsigned(x, shift).bitwiseAND(F.lit(0x7FFFFFFF)) + 0.5) / 2.0**31
     # Gamma variates of shape two are sums of two exponential ones.
     r = -F.log(half(bits, 0) * half(bits, 32))
     c = -F.log(half(more, 0) * half(more, 32))
@@ -59,7 +59,7 @@ def fingerprints(docs: DataFrame, keys: list[str], text_col: str = "text") -> Da
     least = rows.groupBy(*keys, "_text").agg(
         F.sum((F.col("_place") == 0).cast("long")).alias("_copies"),
         *[F.min(_rank(k)).alias(f"_s{k}") for k in range(SAMPLES)])
-    sample = lambda k: F.lpad(F.lower(F.hex(F.col(f"_s{k}").bitwiseAND(F.lit(0xFFFF)))), DIGITS, "0")
+    sample = lambda k: F.lpad(F.lower(F.hex(F.col(f"_s{k}").bitwiseAND(F.lit(0xFFFF)))), DIGITS, "0")
     return (least.select(*keys, "_copies", F.concat(*[sample(k) for k in range(SAMPLES)]).alias("fingerprint"))
             .withColumn("_copies", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).drop("_copies"))
 

@@ -194,7 +194,7 @@ def _score(model: LanguageModel):
                 names, kinds, by_row = _tokens(raw, offsets)
                 kinds, n = model.look_up(names, kinds)
                 rows = np.repeat(np.arange(len(by_row) - 1), np.diff(by_row))
-                add = lambda x: np.bincount(rows, x, len(by_row) - 1)
+                add = lambda x: np.bincount(rows, x, len(by_row) - 1)
                 states = model.states.forward(kinds, by_row) / np.log(10) - add(np.log10(model.mass[kinds]))
                 part = batch.slice(begin, len(by_row) - 1)
                 # Words that the model doesn't carry: each distinct one of a row with its number.

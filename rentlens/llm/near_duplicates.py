@@ -119,7 +119,7 @@ def _confirm(size: int, percent: int):
 
 def _links(pairs: DataFrame, marks: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of sets that are similar enough."""
-    of = lambda table, column, end: table.select(
+    of = lambda table, column, end: table.select(
         F.col("set").alias(end), F.col(column).alias(f"{column}_{end}"))
     likely = materialize(
         pairs.distinct().join(of(marks, "mark", "a"), "a").join(of(marks, "mark", "b"), "b")

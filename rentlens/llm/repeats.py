@@ -79,7 +79,7 @@ def _runs(items: np.ndarray, offsets: np.ndarray, length: int, seed: int,
             continue
         at = anchor[first]
         back = length - seed
-        whole = lambda p: pair_names(seeds[p], seeds[p + back])
+        whole = lambda p: pair_names(seeds[p], seeds[p + back])
         context = pair_names(pair_names(whole(first), whole(last)), (last - first).astype(np.uint64))
         row = np.searchsorted(ends, first + base, "right")
         yield row, first + base - offsets[row], last - first + 1, seeds[at], context

@@ -294,7 +294,7 @@ def skeleton_row_multiplicity(tables: dict[str, DataFrame], cutoff: str = ATTRIB
     Rows are never built: a tenancy has the product of its matching people, accounts
     and records, times the sum over its holdings of their addresses and versions.
     """
-    number = lambda c: F.greatest(F.coalesce(c, F.lit(0)), F.lit(1))
+    number = lambda c: F.greatest(F.coalesce(c, F.lit(0)), F.lit(1))
     people = (
         tables["tenancy_instances"]
         .where(F.col("tenancy_ref").isNotNull() & (F.col("main_tenant_indicator") == "Y"))

@@ -23,7 +23,7 @@ def test_planted_items_are_found(spark):
     r = random.Random(8)
     lexicon = ["".join(r.choice("abcdefghij") for _ in range(r.randint(2, 8))) for _ in range(3000)]
     weights = [1 / (i + 1) for i in range(len(lexicon))]
-    text = lambda n: " ".join(r.choices(lexicon, weights, k=n))
+    text = lambda n: " ".join(r.choices(lexicon, weights, k=n))
     items = [(i, text(r.randint(14, 70))) for i in range(30)] + [(98, None), (99, " ")]
     docs, want = [], set()
     for d in range(150):

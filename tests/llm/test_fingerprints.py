@@ -11,7 +11,7 @@ from rentlens.llm.fingerprints import SAMPLES, fingerprints, likeness
 def test_agreement_follows_similarity(spark):
     """Pairs of texts made up for the test share more and more of their words."""
     r = random.Random(2)
-    word = lambda: str(r.randint(0, 400))
+    word = lambda: str(r.randint(0, 400))
     pairs, want = [], {}
     for i in range(400):
         a = [word() for _ in range(r.randint(20, 120))]

@@ -42,7 +42,7 @@ def test_base_matches_counts(spark, monkeypatch, carried):
     rows = [(1, texts[0]), (1, texts[0]), (1, texts[1]), (None, texts[2]), *enumerate(texts[3:], 5)]
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     train = spark.createDataFrame([(t,) for t in texts[:4]], "text string")
-    low = lambda t: "".join(c.lower() if c < "\x80" else c for c in t or "").split() + ["\n"]
+    low = lambda t: "".join(c.lower() if c < "\x80" else c for c in t or "").split() + ["\n"]
     counts = Counter(w for t in texts[:4] for w in low(t))
     n, v = sum(counts.values()), len(counts)
     want = sorted((i or -1, len(low(t)), sum(w in counts for w in low(t)), n,

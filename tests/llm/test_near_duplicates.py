@@ -12,7 +12,7 @@ from rentlens.llm.near_duplicates import near_duplicates
 def made_up_copies() -> list[str | None]:
     """Texts made for the test: originals, lightly and heavily edited copies, odd rows."""
     r = random.Random(3)
-    word = lambda: "".join(r.choice("abcdefgh") for _ in range(r.randint(1, 4)))
+    word = lambda: "".join(r.choice("abcdefgh") for _ in range(r.randint(1, 4)))
     out = [None, None, "", "  ", "word", "Word", "two words", "TWO  words\n", "a a a a a", "a a a"]
     for edits, copies, n in [(0.02, 12, 150), (0.05, 40, 120), (0.1, 20, 60), (0.08, 15, 9), (0.05, 10, 5)]:
         original = [word() for _ in range(n)]
@@ -43,7 +43,7 @@ def test_groups_match_brute_force(spark, monkeypatch, part):
     texts = made_up_copies()
     ids = [None if i == 20 else (i * 7919) % 1009 for i in range(len(texts))]
     df = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string").repartition(4)
-    key = lambda r: (r[0] is None, r[0] or 0)
+    key = lambda r: (r[0] is None, r[0] or 0)
     for size in (2, 5):
         got = near_duplicates(df, size=size).select("doc", "n_shingles", "component_id", "kept").collect()
         assert sorted(map(tuple, got), key=key) == sorted(brute(texts, ids, size), key=key)

@@ -27,7 +27,7 @@ def test_word_vectors_match_a_plain_count(spark):
 
 
 def test_held_out_accuracy(spark):
-    read = lambda t: spark.read.parquet(os.path.join(data_dir("sf0.1"), f"{t}.parquet"))
+    read = lambda t: spark.read.parquet(os.path.join(data_dir("sf0.1"), f"{t}.parquet"))
     labels = read("labels").select("doc_id", "quality")
     found = quality_report(read("documents"), labels).join(labels, "doc_id").where("held_out")
     rows = found.groupBy("quality").agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).collect()

@@ -26,8 +26,8 @@ def brute(items: list, length: int) -> list[list[bool]]:
 def made_up_texts() -> list[str | None]:
     """Random texts made for the test, with shared passages at odd places."""
     r = random.Random(5)
-    word = lambda: "".join(r.choice("abcdé") for _ in range(r.randint(1, 6)))
-    text = lambda n: " ".join(word() for _ in range(n))
+    word = lambda: "".join(r.choice("abcdé") for _ in range(r.randint(1, 6)))
+    text = lambda n: " ".join(word() for _ in range(n))
     shared = [text(60) for _ in range(4)]
     out = [None, "", " \n\t", "a" * 700, "ab" * 300, "x y " * 90, text(5)]
     for i in range(60):

@@ -25,7 +25,7 @@ def test_rules_match_plain_python(spark):
             *(f"http://a.example.{t}/{p}/{i}" for t in ("net", "com", "org") for p in ("en", "de", "fr") for i in range(9))]
     df = spark.createDataFrame([(i % 50, u) for i, u in enumerate(urls)], "page_id long, url string")
     got = filter_urls(df, RULES).collect()
-    key = lambda r: tuple(map(repr, r))
+    key = lambda r: tuple(map(repr, r))
     want = [(i % 50, *plain(u)) for i, u in enumerate(urls)]
     assert sorted([(r.id, r.host, r.path, r.rule) for r in got], key=key) == sorted(want, key=key)
     assert all(r.verdict == RULES[r.rule] for r in got if r.rule)

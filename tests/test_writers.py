@@ -40,7 +40,7 @@ def test_features_from_feeds_equal_those_from_the_ledger(spark):
     want = household_plans.event_household_features(spark, base)
     cols = [c for c in got.columns if c in want.columns]
     assert len(cols) >= 9
-    key = lambda r: tuple(map(repr, r))
+    key = lambda r: tuple(map(repr, r))
     assert sorted(map(tuple, got.select(cols).collect()), key=key) == sorted(
         map(tuple, want.select(cols).collect()), key=key)
     counts = {(r.tenancy_ref, r.event_date, r.indicator): r.head_count
