@@ -100,7 +100,7 @@ class Benchmark:
         return out
 
     def settle(self, basis: np.ndarray) -> None:
-        self.basis = basis
+        self.basis = basis.astype(np.float32)
         passages, self.item = self.item_passages()
         self.latent = self.project(passages, basis) / self.norm(passages)
 
@@ -136,6 +136,10 @@ def _containing(bench: Benchmark):
     return count
 
 
+def _columns(basis: np.ndarray) -> list[str]:
+    return [f"v{i}" for i in range(basis.shape[1])]
+
+
 def _product(bench: Benchmark, basis: np.ndarray):
     """One task's share of A'(A basis), A being the matrix of corpus passages."""
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,8 +149,9 @@ def _product(bench: Benchmark, basis: np.ndarray):
                 terms, by_row = _terms(raw, offsets, bench.vocabulary)
                 first, row = _passages(by_row, PASSAGE)
                 total += _back(bench, _padded(terms, first, by_row[row + 1], len(bench.vocabulary)), basis)
-        yield pa.RecordBatch.from_pydict({
-            "term": np.arange(len(total) - 1), "v": pa.array(list(total[:-1]), pa.list_(pa.float64()))})
+        used = np.flatnonzero(np.abs(total[:-1]).sum(axis=1))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(used), *(pa.array(c) for c in total[used].T)], names=["term", *_columns(basis)])
     return multiply
 
 
@@ -167,11 +172,11 @@ def latent_basis(texts: DataFrame, bench: Benchmark) -> np.ndarray:
     basis = np.linalg.qr(np.random.default_rng(4).normal(size=(size, rank)))[0]
     own = bench.item_passages()[0]
     for _ in range(ROUNDS):
-        found = (texts.mapInArrow(_product(bench, basis), "term long, v array<double>")
-                 .select("term", F.posexplode("v").alias("k", "x")).groupBy("term", "k").agg(F.sum("x").alias("x"))
-                 .toPandas())
+        columns = _columns(basis)
+        found = (texts.mapInArrow(_product(bench, basis), "term long, " + ", ".join(f"{c} double" for c in columns))
+                 .groupBy("term").agg(*[F.sum(c).alias(c) for c in columns]).toPandas())
         total = _back(bench, own, basis)[:-1]
-        total[found.term.to_numpy(np.int64), found.k.to_numpy(np.int64)] += found.x.to_numpy()
+        total[found.term.to_numpy(np.int64)] += found[columns].to_numpy(np.float64)
         basis = np.linalg.qr(total)[0]
     return basis
 
