@@ -225,10 +225,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
     Words are split at ASCII white space, with A-Z in lower case.  Returns (doc,
     check, n_shingles, component_id, kept, group) per row: doc is its id, check a
     checksum of its text, component_id the smallest id reachable over links, kept
-    whether that is its own, and group a name of the component.  Texts of fewer than ``size`` words are one shingle; null, empty
-    and blank texts have none and link with nothing.  Repeated rows link with each
-    other; rows without an id never name a component that has another id, and are
-    kept where none has.
+    whether that is its own, and group a name of the component.  Texts of fewer than
+    ``size`` words are one shingle; null, empty and blank texts have none and link with
+    nothing.  Repeated rows link with each other; rows without an id never name a
+    component that has another id, and are kept where none has.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     check = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
