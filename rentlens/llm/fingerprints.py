@@ -40,7 +40,7 @@ def _rank(draw: int) -> Column:
     r = -F.log(half(bits, 0) * half(bits, 32))
     c = -F.log(half(more, 0) * half(more, 32))
     beta = half(F.shiftright(bits, 11).bitwiseXOR(more), 7)
-    step = F.floor(F.log("weight") / r + beta)
+    step = F.floor(F.col("log_weight") / r + beta)
     rank = F.log(c) - r * (step - beta + 1)
     name = F.xxhash64("word", step).bitwiseAND(F.lit(0xFFFF))
     return F.shiftleft(((rank + 4096) * 2.0**34).cast("long"), 16).bitwiseOR(name)
@@ -55,7 +55,7 @@ def fingerprints(docs: DataFrame, keys: list[str], text_col: str = "text") -> Da
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(*keys, F.xxhash64(text, F.crc32(text.cast("binary"))).alias("_text"),
                        F.posexplode(_weighted_words(text)).alias("_place", "_word"))
-    rows = rows.select(*keys, "_text", "_place", F.col("_word.word").alias("word"), F.col("_word.weight").alias("weight"))
+    rows = rows.select(*keys, "_text", "_place", F.col("_word.word").alias("word"), F.log("_word.weight").alias("log_weight"))
     least = rows.groupBy(*keys, "_text").agg(
         F.sum((F.col("_place") == 0).cast("long")).alias("_copies"),
         *[F.min(_rank(k)).alias(f"_s{k}") for k in range(SAMPLES)])
