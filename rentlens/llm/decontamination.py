@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from rentlens.llm.arrays import IS_MARK, blocks, words
+from rentlens.session import materialize
 
 PASSAGE, STRIDE = 16, 4
 RANK, ROUNDS = 96, 2
@@ -27,7 +28,9 @@ COSINE = 0.6
 KNOWN = 0.6
 #: Share of an item's words in order that needs no answer check.
 NEAR_VERBATIM = 0.8
-BLOCK = 1 << 19
+#: Words of the benchmark, the most frequent ones, whose products are dense.
+COMMON = 512
+BLOCK = 1 << 20
 
 
 def _terms(raw: np.ndarray, offsets: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,12 +81,13 @@ class Benchmark:
         self.vocabulary = np.unique(np.concatenate(self.words)) if self.words else np.zeros(1, np.uint64)
         self.weight = np.ones(len(self.vocabulary) + 1)
         self.terms = [np.searchsorted(self.vocabulary, w) for w in self.words]
+        self.kind = np.dtype(np.uint16 if len(self.vocabulary) < 1 << 16 else np.uint32)
 
     def weigh(self, containing: np.ndarray, documents: int) -> None:
         """Inverse document frequencies; words outside the vocabulary weigh as its median."""
         idf = np.log((documents + 1) / (containing + 0.5))
         self.weight = np.append(idf, np.median(idf)).clip(0.05)
-        self.answers = [set(sorted(set(t.tolist()), key=lambda x: -idf[x])[:5]) for t in self.terms]
+        self.answers = [own[np.argsort(-idf[own], kind="stable")[:5]] for own in map(np.unique, self.terms)]
 
     def item_passages(self) -> tuple[np.ndarray, np.ndarray]:
         """Terms of the items' passages, and the item of each."""
@@ -109,15 +113,49 @@ class Benchmark:
         weight = np.append(self.weight, 0)
         return np.sqrt((weight[passages] ** 2).sum(axis=1, keepdims=True)).clip(1e-9)
 
+    def covered(self, item: int, terms: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Share of an item's words that each stretch of terms holds, and whether half of its answer is there."""
+        own, answer = self.terms[item], self.answers[item]
+        at = terms[np.minimum(begins[:, None] + np.arange((ends - begins).max()), ends[:, None] - 1)]
+        held, answered = np.zeros(len(begins), int), np.zeros(len(begins), int)
+        # One bit for each word of the item, then one for each word of its answer.
+        for words, total in ((own, held), (answer, answered)):
+            for k in range(0, len(words), 64):
+                bits = np.zeros(len(self.vocabulary) + 1, np.uint64)
+                np.bitwise_or.at(bits, words[k: k + 64], np.uint64(1) << np.arange(len(words[k: k + 64]), dtype=np.uint64))
+                total += np.bitwise_count(np.bitwise_or.reduce(bits[at], axis=1))
+        return held / len(own), answered >= 0.5 * len(answer)
+
     def cosines(self, passages: np.ndarray) -> np.ndarray:
-        """Cosine of passages with all item passages within the latent space."""
-        return _unit(self.project(passages, self.basis)) @ _unit(self.latent).T
+        """Best cosine, within the latent space, of each item (row) with each passage."""
+        found = _unit(self.latent) @ _unit(self.project(passages, self.basis)).T
+        return np.stack([part.max(axis=0) for part in np.split(found, np.flatnonzero(np.diff(self.item)) + 1)])
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
 
+def _number(bench: Benchmark):
+    """Documents with their words as places in the vocabulary, packed as bytes."""
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, raw, offsets in blocks(batch.column("text"), BLOCK):
+                terms, by_row = _terms(raw, offsets, bench.vocabulary)
+                packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(by_row) - 1, [
+                    None, pa.py_buffer(by_row.astype(np.int64) * bench.kind.itemsize),
+                    pa.py_buffer(terms.astype(bench.kind))])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc").slice(begin, len(packed)), packed.cast(pa.binary())], names=["doc", "terms"])
+    return number
+
+
+def _numbered(bench: Benchmark, batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """First row, terms and offsets by row of each block of what :func:`_number` packed."""
+    for begin, raw, offsets in blocks(batch.column("terms"), BLOCK):
+        yield begin, raw.view(bench.kind), offsets // bench.kind.itemsize
+
+
 def _containing(bench: Benchmark):
     """Documents that contain each term, and all documents under the next number."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,12 +163,11 @@ def _containing(bench: Benchmark):
         total, documents = np.zeros(size, np.int64), 0
         for batch in batches:
             documents += batch.num_rows
-            for _, raw, offsets in blocks(batch.column("text"), BLOCK):
-                terms, by_row = _terms(raw, offsets, bench.vocabulary)
-                row = np.repeat(np.arange(len(by_row) - 1), np.diff(by_row))
-                seen = np.zeros((len(by_row) - 1, size), bool)
-                seen[row, terms] = True
-                total += seen.sum(axis=0)
+            for _, terms, by_row in _numbered(bench, batch):
+                keys = np.sort(np.repeat(np.arange(len(by_row) - 1) * size, np.diff(by_row)) + terms)
+                lead = np.ones(len(keys), bool)
+                lead[1:] = keys[1:] != keys[:-1]
+                total += np.bincount(keys[lead] % size, minlength=size)
         total[-1] = documents
         yield pa.RecordBatch.from_pydict({"term": np.arange(size), "n": total})
     return count
@@ -145,8 +182,7 @@ def _product(bench: Benchmark, basis: np.ndarray):
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(bench.vocabulary) + 1, basis.shape[1]))
         for batch in batches:
-            for _, raw, offsets in blocks(batch.column("text"), BLOCK):
-                terms, by_row = _terms(raw, offsets, bench.vocabulary)
+            for _, terms, by_row in _numbered(bench, batch):
                 first, row = _passages(by_row, PASSAGE)
                 total += _back(bench, _padded(terms, first, by_row[row + 1], len(bench.vocabulary)), basis)
         used = np.flatnonzero(np.abs(total[:-1]).sum(axis=1))
@@ -156,27 +192,48 @@ def _product(bench: Benchmark, basis: np.ndarray):
 
 
 def _back(bench: Benchmark, passages: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    y, out = bench.project(passages, basis), np.zeros((len(bench.vocabulary) + 1, basis.shape[1]))
-    for k in range(PASSAGE):
-        order = np.argsort(passages[:, k], kind="stable")
-        terms, first = np.unique(passages[order, k], return_index=True)
-        if len(terms):
-            out[terms] += np.add.reduceat(y[order], first)
+    """A'(A basis) for the passages given; frequent terms are multiplied as a dense matrix."""
+    size = len(bench.vocabulary)
+    scaled = (basis * bench.weight[:-1, None]).astype(np.float32)
+    common = np.argsort(bench.weight[:-1], kind="stable")[:COMMON]
+    column = np.full(size + 1, len(common))
+    column[common] = np.arange(len(common))
+    out = np.zeros((size + 1, basis.shape[1]))
+    for part in np.array_split(passages, len(passages) // 4096 + 1):
+        columns, counts = column[part], np.zeros((len(part), len(common) + 1), np.float32)
+        for k in range(PASSAGE):
+            counts[np.arange(len(part)), columns[:, k]] += 1
+        counts = counts[:, :-1]
+        y = counts @ scaled[common]
+        for k in range(PASSAGE):
+            row = np.flatnonzero((columns[:, k] == len(common)) & (part[:, k] < size))
+            y[row] += scaled[part[row, k]]
+        row, k = np.nonzero((columns == len(common)) & (part < size))
+        if len(row):
+            order = np.argsort(part[row, k], kind="stable")
+            terms = part[row, k][order].astype(np.int64)
+            first = np.flatnonzero(np.diff(terms, prepend=-1))
+            # Sums run along the rows of the transposed table, where they are fast.
+            out[terms[first]] += np.add.reduceat(np.ascontiguousarray(y[row[order]].T), first, axis=1).T
+        out[common] += counts.T @ y
     return out * bench.weight[:, None]
 
 
-def latent_basis(texts: DataFrame, bench: Benchmark) -> np.ndarray:
-    """Leading right singular vectors of the passages of ``texts`` and of the benchmark."""
+def latent_basis(rows: DataFrame, bench: Benchmark) -> np.ndarray:
+    """Leading right singular vectors of the passages of ``rows`` and of the benchmark."""
     size = len(bench.vocabulary)
     rank = min(RANK, size)
     basis = np.linalg.qr(np.random.default_rng(4).normal(size=(size, rank)))[0]
     own = bench.item_passages()[0]
     for _ in range(ROUNDS):
         columns = _columns(basis)
-        found = (texts.mapInArrow(_product(bench, basis), "term long, " + ", ".join(f"{c} double" for c in columns))
+        found = (rows.select("terms").mapInArrow(_product(bench, basis), "term long, " + ", ".join(f"{c} double" for c in columns))
                  .groupBy("term").agg(*[F.sum(c).alias(c) for c in columns]).toPandas())
-        total = _back(bench, own, basis)[:-1]
-        total[found.term.to_numpy(np.int64)] += found[columns].to_numpy(np.float64)
+        total = np.zeros((size, rank))
+        total[found.term.to_numpy(np.int64)] = found[columns].to_numpy(np.float64)
+        # Documents and benchmark count alike, so that no corpus is too large for the items to show.
+        mine = _back(bench, own, basis)[:-1]
+        total = total / max(np.linalg.norm(total), 1e-9) + mine / np.linalg.norm(mine)
         basis = np.linalg.qr(total)[0]
     return basis
 
@@ -187,35 +244,30 @@ def _search(bench: Benchmark, least_overlap: float):
         energy = np.append(bench.weight[:-1] ** 2, 0)
         for batch in batches:
             out = []
-            for begin, raw, offsets in blocks(batch.column("text"), BLOCK):
-                terms, by_row = _terms(raw, offsets, bench.vocabulary)
+            for begin, terms, by_row in _numbered(bench, batch):
                 first, row = _passages(by_row)
                 end = np.minimum(first + PASSAGE, by_row[row + 1])
                 # A passage whose weight mostly lies on other words is no copy of an item.
                 inside = np.concatenate([[0], np.cumsum(energy[terms])])
                 whole = np.concatenate([[0], np.cumsum(bench.weight[terms] ** 2)])
                 near = np.flatnonzero(inside[end] - inside[first] > KNOWN * (whole[end] - whole[first]))
-                found = []
+                best: dict[tuple[int, int], tuple[float, float]] = {}
                 for part in np.array_split(near, len(near) // 4096 + 1):
-                    cosine = bench.cosines(_padded(terms, first[part], end[part], none))
-                    p, q = np.nonzero(cosine >= COSINE)
-                    found.append((row[part[p]], bench.item[q], first[part[p]], cosine[p, q]))
-                rows, items, places, cosines = map(np.concatenate, zip(*found))
-                # The best passage of each document and item.
-                order = np.lexsort((-cosines, items, rows))
-                lead = np.ones(len(order), bool)
-                lead[1:] = (np.diff(rows[order]) != 0) | (np.diff(items[order]) != 0)
-                best = order[lead]
-                for r, item, at, cosine in zip(*(c[best].tolist() for c in (rows, items, places, cosines))):
-                    own = bench.terms[item]
-                    around = terms[max(by_row[r], at - len(own)): min(by_row[r + 1], at + PASSAGE + len(own))]
-                    there = set(around.tolist())
-                    if sum(map(there.__contains__, own.tolist())) < least_overlap * len(own):
-                        continue  # nor can the words in order be that many
-                    overlap = common_subsequence(own, around) / len(own)
-                    answer = len(bench.answers[item] & there) / len(bench.answers[item])
-                    if overlap >= NEAR_VERBATIM or overlap >= least_overlap and answer >= 0.5:
-                        out.append((begin + r, bench.ids[item], cosine, overlap))
+                    cosines = bench.cosines(_padded(terms, first[part], end[part], none))
+                    for item in np.flatnonzero(cosines.max(axis=1, initial=0) >= COSINE).tolist():
+                        close = np.flatnonzero(cosines[item] >= COSINE)
+                        own, at = bench.terms[item], part[close]
+                        begins = np.maximum(by_row[row[at]], first[at] - len(own))
+                        ends = np.minimum(by_row[row[at] + 1], first[at] + PASSAGE + len(own))
+                        covered, answered = bench.covered(item, terms, begins, ends)
+                        # No more words can be in order than are there at all.
+                        for i in np.flatnonzero(covered >= np.where(answered, least_overlap, NEAR_VERBATIM)).tolist():
+                            overlap = common_subsequence(own, terms[begins[i]: ends[i]]) / len(own)
+                            if overlap >= (least_overlap if answered[i] else NEAR_VERBATIM):
+                                key = int(row[at[i]]), item
+                                best[key] = max(best.get(key, (0.0, 0.0)), (overlap, float(cosines[item, close[i]])))
+                out += [(begin + r, bench.ids[item], cosine, overlap)
+                        for (r, item), (overlap, cosine) in sorted(best.items())]
             rows, *columns = zip(*out) if out else [()] * 4
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc").take(pa.array(rows, pa.int64())),
@@ -224,26 +276,23 @@ def _search(bench: Benchmark, least_overlap: float):
     return search
 
 
-def fit_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> Benchmark | None:
-    """Weights from all documents and a latent space; None if no item has a word.
-
-    ``benchmark`` (item_id, text) is collected: it is small beside any corpus.
-    """
+def read_benchmark(benchmark: DataFrame) -> Benchmark:
+    """The items of ``benchmark`` (item_id, text), collected: it is small beside any corpus."""
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct().collect()
     items.sort()
-    bench = Benchmark([r.item_id for r in items], [r.text for r in items])
-    if not bench.ids:
-        return None
-    texts = docs.select(F.col(text_col).alias("text"))
-    found = (texts.mapInArrow(_containing(bench), "term long, n long")
+    return Benchmark([r.item_id for r in items], [r.text for r in items])
+
+
+def fit_benchmark(rows: DataFrame, bench: Benchmark) -> None:
+    """Take weights and latent space from column terms of all documents."""
+    found = (rows.select("terms").mapInArrow(_containing(bench), "term long, n long")
              .groupBy("term").agg(F.sum("n").alias("n")).orderBy("term").toPandas())
     counts = found.n.to_numpy(np.int64) if len(found) else np.zeros(len(bench.vocabulary) + 1, np.int64)
     bench.weigh(counts[:-1], int(counts[-1]))
     # A document takes part if its hash falls into a share that holds about SHAPING of them.
     share = min(1.0, SHAPING / max(int(counts[-1]), 1))
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    chosen = rows.where(F.pmod(F.xxhash64("terms"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
     bench.settle(latent_basis(chosen, bench))
-    return bench
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_overlap: float = 0.6,
@@ -254,12 +303,13 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_overlap: float
     null or empty texts have no row; a document may have several items, and an item id
     with several texts counts for each.  Words are compared in lower case without marks.
     """
-    bench = fit_benchmark(docs, benchmark, text_col)
+    bench = read_benchmark(benchmark)
+    if not bench.ids:
+        return docs.sparkSession.createDataFrame([], "doc long, item_id long, cosine double, overlap double")
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    schema = "doc long, item_id long, cosine double, overlap double"
-    if bench is None:
-        return docs.sparkSession.createDataFrame([], schema)
-    return rows.mapInArrow(_search(bench, least_overlap), schema)
+    rows = materialize(rows.mapInArrow(_number(bench), "doc long, terms binary"))
+    fit_benchmark(rows, bench)
+    return rows.mapInArrow(_search(bench, least_overlap), "doc long, item_id long, cosine double, overlap double")
 
 
 def leak_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

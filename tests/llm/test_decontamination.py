@@ -42,3 +42,17 @@ def test_planted_items_are_found(spark):
     assert got == want | {(None, 0)}
     assert benchmark_leaks(df, bench.limit(0)).count() == 0
     assert benchmark_leaks(df.limit(0), bench).count() == 0
+
+
+def _made_up(r: random.Random, words: int) -> str:
+    return " ".join("".join(r.choice("abcdefghij") for _ in range(8)) for _ in range(words))
+
+
+def test_copy_is_found_beside_a_short_quote(spark):
+    """Made-up texts that quote 16 words of an item first and hold all of it further on."""
+    r = random.Random(5)
+    items = [(i, _made_up(r, 40)) for i in range(20)]
+    docs = [(i, " ".join([_made_up(r, 40), *t.split()[:16], _made_up(r, 122), t, _made_up(r, 31)])) for i, t in items]
+    leaks = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                            spark.createDataFrame(items, "item_id long, text string"))
+    assert {(x.doc, x.item_id, x.overlap) for x in leaks.collect()} == {(i, i, 1.0) for i, _ in items}
