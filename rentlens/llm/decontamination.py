@@ -23,9 +23,7 @@ PASSAGE, STRIDE = 16, 4
 RANK, ROUNDS = 96, 2
 #: Documents that, beside the benchmark, shape the latent space; all are searched.
 SHAPING = 1000
-COSINE = 0.6
-#: Share of a passage's weight that must lie on words of the benchmark.
-KNOWN = 0.6
+COSINE = 0.55
 #: Share of an item's words in order that needs no answer check.
 NEAR_VERBATIM = 0.8
 #: Words of the benchmark, the most frequent ones, whose products are dense.
@@ -247,10 +245,11 @@ def _search(bench: Benchmark, least_overlap: float):
             for begin, terms, by_row in _numbered(bench, batch):
                 first, row = _passages(by_row)
                 end = np.minimum(first + PASSAGE, by_row[row + 1])
-                # A passage whose weight mostly lies on other words is no copy of an item.
+                # With all its words counted, no passage with less of its weight inside the
+                # vocabulary comes as near to an item.
                 inside = np.concatenate([[0], np.cumsum(energy[terms])])
                 whole = np.concatenate([[0], np.cumsum(bench.weight[terms] ** 2)])
-                near = np.flatnonzero(inside[end] - inside[first] > KNOWN * (whole[end] - whole[first]))
+                near = np.flatnonzero(inside[end] - inside[first] > COSINE**2 * (whole[end] - whole[first]))
                 best: dict[tuple[int, int], tuple[float, float]] = {}
                 for part in np.array_split(near, len(near) // 4096 + 1):
                     cosines = bench.cosines(_padded(terms, first[part], end[part], none))

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from rentlens.llm.decontamination import benchmark_leaks, common_subsequence
 
@@ -56,3 +57,22 @@ def test_copy_is_found_beside_a_short_quote(spark):
     leaks = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
                             spark.createDataFrame(items, "item_id long, text string"))
     assert {(x.doc, x.item_id, x.overlap) for x in leaks.collect()} == {(i, i, 1.0) for i, _ in items}
+
+
+@pytest.mark.parametrize("length, new, put", [(16, 0, 12), (40, 0, 16), (40, 12, 0), (40, 16, 0)])
+def test_items_with_many_new_words_are_found(spark, length, new, put):
+    """Made-up items with words replaced, or put between, that no item has; their last five words are the answer."""
+    r = random.Random(6)
+    items, docs = [(i, _made_up(r, length)) for i in range(30)], []
+    for i, text in items:
+        words = text.split()
+        for k in r.sample(range(length - 5), new):
+            words[k] = _made_up(r, 1)
+        for k in sorted(r.sample(range(1, length), put), reverse=True):
+            words.insert(k, _made_up(r, 1))
+        docs.append((i, " ".join([_made_up(r, 50), *words, _made_up(r, 50)])))
+    common = [w for _, text in items for w in text.split()[:-5]]  # other documents use these words too
+    docs += [(100 + i, " ".join(r.sample(common, len(common)))) for i in range(3)]
+    leaks = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                            spark.createDataFrame(items, "item_id long, text string"))
+    assert {(x.doc, x.item_id) for x in leaks.collect()} == {(i, i) for i, _ in items}
