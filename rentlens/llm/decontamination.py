@@ -20,9 +20,7 @@ from rentlens.llm.arrays import IS_MARK, blocks, words
 from rentlens.session import materialize
 
 PASSAGE, STRIDE = 16, 4
-RANK, ROUNDS = 96, 2
-#: Documents that, beside the benchmark, shape the latent space; all are searched.
-SHAPING = 1000
+RANK, ROUNDS = 128, 2
 COSINE = 0.55
 #: Share of an item's words in order that needs no answer check.
 NEAR_VERBATIM = 0.8
@@ -288,10 +286,7 @@ def fit_benchmark(rows: DataFrame, bench: Benchmark) -> None:
              .groupBy("term").agg(F.sum("n").alias("n")).orderBy("term").toPandas())
     counts = found.n.to_numpy(np.int64) if len(found) else np.zeros(len(bench.vocabulary) + 1, np.int64)
     bench.weigh(counts[:-1], int(counts[-1]))
-    # A document takes part if its hash falls into a share that holds about SHAPING of them.
-    share = min(1.0, SHAPING / max(int(counts[-1]), 1))
-    chosen = rows.where(F.pmod(F.xxhash64("terms"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
-    bench.settle(latent_basis(chosen, bench))
+    bench.settle(latent_basis(rows, bench))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_overlap: float = 0.6,

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from rentlens.llm import decontamination
 from rentlens.llm.decontamination import benchmark_leaks, common_subsequence
 
 
@@ -76,3 +77,15 @@ def test_items_with_many_new_words_are_found(spark, length, new, put):
     leaks = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
                             spark.createDataFrame(items, "item_id long, text string"))
     assert {(x.doc, x.item_id) for x in leaks.collect()} == {(i, i) for i, _ in items}
+
+
+def test_all_documents_shape_the_latent_space(spark, monkeypatch):
+    """Made-up texts, more than a sample would hold."""
+    r, seen = random.Random(7), []
+    basis = decontamination.latent_basis
+    monkeypatch.setattr(decontamination, "latent_basis", lambda rows, bench: seen.append(rows.count()) or basis(rows, bench))
+    items = [(i, _made_up(r, 20)) for i in range(5)]
+    docs = [(i, f"{_made_up(r, 9)} {items[i % 5][1] if i % 100 == 0 else ''}") for i in range(3000)]
+    leaks = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                            spark.createDataFrame(items, "item_id long, text string"))
+    assert leaks.count() == 30 and seen == [3000]
