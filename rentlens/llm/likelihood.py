@@ -3,10 +3,10 @@
 Every word belongs to a class: the most frequent words have one each, the others share
 classes by their ending.  Latent states emit classes and a class emits its words by their
 smoothed counts over the whole corpus, so the model splits into two parts.  The states are
-trained by Baum-Welch, whose expected counts are summed over partitions: some rounds on a
-bounded sample to find a start, then one over all training texts.  A scaled forward recursion
-gives the exact likelihood of a text's classes.  The counts of frequent words travel
-with the model; those of all others are joined to the texts that hold them.
+trained by Baum-Welch, whose expected counts are summed over partitions: every round goes
+over all training texts.  A scaled forward recursion gives the exact likelihood of a
+text's classes.  The counts of frequent words travel with the model; those of all others
+are joined to the texts that hold them.
 """
 
 from __future__ import annotations
@@ -18,15 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from rentlens.llm.arrays import LOWER, blocks, words
-from rentlens.llm.samples import hash_share
 from rentlens.session import materialize
 
 STATES, OWN_CLASS, ENDINGS = 8, 2000, 512
 CLASSES = OWN_CLASS + ENDINGS + 1
 #: Words whose counts travel with the model; a bound on its size, not on the vocabulary.
 CARRIED = 1 << 17
-#: About so many texts find the start of the training, in so many rounds.
-SAMPLE, SAMPLE_ROUNDS = 2000, 12
+#: Rounds of Baum-Welch.
+ROUNDS = 13
 END = np.uint64(1)  # stands for the end of a text among word names
 BLOCK = 1 << 22
 
@@ -179,11 +178,8 @@ def _round(texts: DataFrame, model: LanguageModel) -> None:
 def fit_language_model(texts: DataFrame, counts: DataFrame) -> LanguageModel:
     """Train on column text of ``texts``, whose :func:`word_counts` are ``counts``."""
     model = LanguageModel(counts)
-    ends = counts.where(F.col("word") == int(END)).first()
-    sample = materialize(texts.where(hash_share("text", SAMPLE, ends.n if ends else 0)).select("text").repartition(8))
-    for _ in range(SAMPLE_ROUNDS):
-        _round(sample, model)
-    _round(texts, model)
+    for _ in range(ROUNDS):
+        _round(texts, model)
     return model
 
 

@@ -57,3 +57,12 @@ def test_states_beat_word_frequencies(spark):
     docs = spark.read.parquet(os.path.join(data_dir("sf0.01"), "documents.parquet"))
     held = likelihood_report(docs).where("held_out")
     assert held.agg(F.sum("score") - F.sum("base_score")).first()[0] > 0
+
+
+def test_every_round_learns_from_all_texts(spark, monkeypatch):
+    """Made-up texts, more than a sample would hold."""
+    seen, learn = [], likelihood._round
+    monkeypatch.setattr(likelihood, "_round", lambda texts, model: seen.append(texts.count()) or learn(texts, model))
+    texts = spark.range(5000).select(F.concat(F.lit("text number "), "id").alias("text"))
+    likelihood.fit_language_model(texts, likelihood.word_counts(texts))
+    assert seen == [5000] * likelihood.ROUNDS
