@@ -41,9 +41,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, word for word or reworded."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    leaks = leaks.select(F.col("doc").alias("leaked")).distinct()
-    return docs.join(leaks, docs.doc_id.eqNullSafe(leaks.leaked), "left_anti")
+    # Ids may be missing or repeated, so a row is known by its id and text together.
+    marked = docs.withColumn("mark", F.xxhash64("doc_id", "text"))
+    leaks = benchmark_leaks(marked, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), id_col="mark")
+    leaks = leaks.select(F.col("doc").alias("mark")).distinct()
+    return marked.join(leaks, "mark", "left_anti").select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -24,3 +24,13 @@ def test_stages_keep_columns_and_clean_documents(spark, name):
 def test_run_returns_tokens(spark):
     result = corpus_pipeline.run(spark, data_dir("sf0.001"))
     assert {"doc_id", "n_tokens", "ids", "text"} <= set(result.columns) and result.count() > 100
+
+
+def test_leaks_take_no_clean_document_along(spark, scratch_dir):
+    """Made-up texts whose ids are missing or repeated."""
+    item = " ".join(f"question{i}" for i in range(20))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    rows = [(None, item), (None, "clean without id"), (7, f"see {item}"), (7, "clean with the same id"), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch_dir)
+    assert {tuple(r) for r in left.collect()} == {rows[1], rows[3], rows[4]}
