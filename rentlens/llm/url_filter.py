@@ -2,8 +2,9 @@
 
 Rules decide the addresses they fit.  Their verdicts are also the labels of a template
 tree that judges the rest: per host, paths are generalised level by level.  A segment
-that holds few of its branch's pages becomes a wildcard, and so do labelled segments
-whose share of blocked pages doesn't differ from that of their branch.  An address is
+without labels that holds few of its branch's pages becomes a wildcard.  Labelled segments
+join it if their branch has several of them and their share of blocked pages doesn't differ
+from the branch's: a single one tells nothing about its siblings.  An address is
 blocked if the labelled pages of its template are, beyond a prior that favours allowing.
 """
 
@@ -17,6 +18,8 @@ from rentlens.session import materialize
 LEVELS = 4
 #: Share of its branch's pages, and number of pages, that a segment needs to stand for itself.
 LEAST_SHARE, LEAST_PAGES = 0.02, 5
+#: Labelled segments that a branch needs before they speak for those without labels.
+LEAST_LABELLED = 5
 #: Labelled pages that the prior counts as, and its share of blocked ones.
 PRIOR_PAGES, PRIOR_SHARE = 2.0, 0.1
 
@@ -54,13 +57,14 @@ def path_templates(paths: DataFrame) -> DataFrame:
         sums = [F.sum(c).alias(c) for c in ("pages", "labelled", "blocked")]
         branches = paths.groupBy("template", "segment").agg(*sums)
         whole = branches.groupBy("template").agg(
-            F.sum("pages").alias("all_pages"), F.try_divide(F.sum("blocked"), F.sum("labelled")).alias("share"))
+            F.sum("pages").alias("all_pages"), F.count_if(F.col("labelled") > 0).alias("known"), F.try_divide(F.sum("blocked"), F.sum("labelled")).alias("share"))
         # A branch is like its siblings if its blocked share lies within two deviations.
         gap = F.abs(F.try_divide("blocked", "labelled") - F.col("share"))
         alike = gap <= 2 * F.sqrt(F.try_divide(F.col("share") * (1 - F.col("share")), F.col("labelled")))
         rare = (F.col("pages") < LEAST_PAGES) | (F.col("pages") < LEAST_SHARE * F.col("all_pages"))
+        merged = F.when(F.col("labelled") > 0, (F.col("known") >= LEAST_LABELLED) & alike).otherwise(rare)
         names = branches.join(whole, "template").select("template", "segment", F.when(
-            (F.col("segment") != "") & (rare | (F.col("labelled") > 0) & alike), "*").otherwise(F.col("segment")).alias("name"))
+            (F.col("segment") != "") & merged, "*").otherwise(F.col("segment")).alias("name"))
         # Each level reads the one before twice, so it is written down.
         paths = materialize(paths.join(names, ["template", "segment"]).withColumn(
             "template", F.concat_ws("/", "template", "name")).drop("segment", "name"))

@@ -42,3 +42,11 @@ def test_templates_judge_what_no_rule_fits(spark):
     for r in filter_urls(df, rules).collect():
         verdicts[r.host, r.path.split("/")[1]].add(r.verdict)
     assert verdicts == {("shop.com", "offer"): {"block"}, ("shop.com", "news"): {"allow"}, ("other.com", "offer"): {"allow"}}
+
+
+def test_one_blocked_folder_does_not_block_its_siblings(spark):
+    """Few made-up pages on a host whose only rule blocks one folder."""
+    urls = [f"http://blog.example.com/{folder}/{i}" for folder in ("de", "fr", "en") for i in range(4)]
+    df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    verdicts = {(r.path.split("/")[1], r.verdict) for r in filter_urls(df, RULES).collect()}
+    assert verdicts == {("de", "block"), ("fr", "allow"), ("en", "allow")}
