@@ -2,10 +2,10 @@
 
 The classical way sorts all suffixes of the corpus by prefix doubling: positions
 are ranked by their first bytes, then again and again by the pair of ranks at
-growing offsets, until ranks are unique or the wanted length is reached.  Here the
-ranks are 64-bit names.  Up to ``seed`` bytes they are doubled inside each task;
-from there Spark sorts (position, name) rows, drops unique names and goes on to
-pairs at larger offsets.  See :mod:`rentlens.llm.repeats` for the rounds.
+growing offsets, until ranks are unique or the wanted length is reached.  That would
+shuffle a row for every byte in each round, so a search over anchors replaces it: Spark
+counts the anchors once and then compares whole windows around those that repeat.
+See :mod:`rentlens.llm.repeats`.
 """
 
 from __future__ import annotations

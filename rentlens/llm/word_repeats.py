@@ -1,9 +1,9 @@
 """Remove passages of many words that occur more than once in a corpus.
 
-The search goes up level by level: windows of a few words that occur once are
-dropped, the repeated ones alone are extended to twice the length, and so on until
-the wanted length is reached or no candidate is left.
-See :mod:`rentlens.llm.repeats` for how the levels are shuffled.
+Extending repeated windows level by level, to twice the length each time, would shuffle
+a row for every word at the first level.  A search over anchors replaces the levels: Spark
+counts the anchors once and then compares whole windows around those that repeat.
+See :mod:`rentlens.llm.repeats`.
 """
 
 from __future__ import annotations
