@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rentlens.llm.byte_repeats import repeated_byte_report
 from rentlens.llm.decontamination import leak_report
 from rentlens.llm.languages import language_report
 from rentlens.llm.likelihood import likelihood_report
 from rentlens.llm.near_duplicates import near_duplicate_report
+from rentlens.llm.neighbours import nearest_neighbours
 from rentlens.llm.pieces import piece_report
 from rentlens.llm.quality import quality_report
 from rentlens.llm.url_filter import url_report
@@ -62,3 +63,8 @@ def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every page by its address."""
     return url_report(_table(spark, tables_dir, "pages"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    return nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.expr("vec_id % 50 = 0"))
