@@ -66,7 +66,7 @@ def effective_ledger(ledger: DataFrame) -> DataFrame:
     )
 
 
-def monthly_arrears_status(effective: DataFrame) -> DataFrame:
+def monthly_arrears_status(effective: DataFrame, keys: tuple[str, ...] = ("tenancy_ref",)) -> DataFrame:
     """Arrears status of each tenancy at the end of each calendar month.
 
     The month's last kept balance (latest ``period_start``) decides: positive
@@ -76,12 +76,10 @@ def monthly_arrears_status(effective: DataFrame) -> DataFrame:
         F.struct(F.col("period_start"), F.col("arrears_amount"), F.col("tenancy_type"))
     )
     return (
-        effective.groupBy(
-            "tenancy_ref", F.trunc("period_start", "month").alias("month")
-        )
+        effective.groupBy(*keys, F.trunc("period_start", "month").alias("month"))
         .agg(last.alias("k"), F.count(F.lit(1)).alias("periods"))
         .select(
-            "tenancy_ref",
+            *keys,
             "month",
             F.col("k.tenancy_type").alias("tenancy_type"),
             F.col("k.arrears_amount").alias("last_balance"),
@@ -91,7 +89,7 @@ def monthly_arrears_status(effective: DataFrame) -> DataFrame:
     )
 
 
-def arrears_runs(status: DataFrame) -> DataFrame:
+def arrears_runs(status: DataFrame, keys: tuple[str, ...] = ("tenancy_ref",)) -> DataFrame:
     """Mark each in-arrears month with the first month of its run.
 
     A run is a maximal stretch of consecutive calendar months in arrears; a
@@ -101,7 +99,7 @@ def arrears_runs(status: DataFrame) -> DataFrame:
     bounded by the months of history, so partitioning by tenancy is safe even
     for a tenancy that dominates the raw ledger.
     """
-    w = Window.partitionBy("tenancy_ref").orderBy("month")
+    w = Window.partitionBy(*keys).orderBy("month")
     flagged = status.withColumn(
         "_starts",
         (F.col("in_arrears") == 1)
@@ -153,7 +151,7 @@ def arrears_streaks(status: DataFrame, long_term_months: int = LONG_TERM_MONTHS)
 
 
 def tenancy_arrears_summary(
-    status: DataFrame, long_term_months: int = LONG_TERM_MONTHS
+    status: DataFrame, long_term_months: int = LONG_TERM_MONTHS, keys: tuple[str, ...] = ("tenancy_ref",)
 ) -> DataFrame:
     """Per tenancy: months on record, share in arrears, streak lengths, last status.
 
@@ -161,10 +159,11 @@ def tenancy_arrears_summary(
     the highest run position, a long-term streak is one that reaches position
     ``long_term_months``, and ``current_arrears_length`` is the run position of
     the tenancy's last status month (0 when that month is not in arrears).
+    ``keys`` may tell several histories of one tenancy apart.
     """
     return (
-        arrears_runs(status)
-        .groupBy("tenancy_ref")
+        arrears_runs(status, keys)
+        .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("total_months"),
             F.sum("in_arrears").alias("months_in_arrears"),
@@ -173,7 +172,7 @@ def tenancy_arrears_summary(
             F.max(F.struct("month", "in_arrears", "run_pos", "tenancy_type")).alias("last"),
         )
         .select(
-            "tenancy_ref",
+            *keys,
             F.col("last.tenancy_type").alias("tenancy_type"),
             "total_months",
             (F.col("months_in_arrears") * 100.0 / F.col("total_months")).alias(

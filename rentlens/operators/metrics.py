@@ -116,9 +116,11 @@ def score_counts(scored: DataFrame, label: str = "label", score: str = "score")
 
 
 def running_totals_desc(counts: DataFrame, order_col: str, sum_cols: Sequence[str],
-                        buckets: int = 256) -> DataFrame:
+                        buckets: int = 256, by: Sequence[str] = ()) -> DataFrame:
     """Add ``cum_<c>``: the sum of ``c`` over rows with ``order_col`` >= this row's.
 
+    With ``by``, sums run within each group of those columns.
+
     The rows are cut into score-range buckets at approximate quantiles; a
     window runs inside each bucket and every row adds the totals of the
     buckets above it.  Only the (at most ``buckets``) cut points and bucket
@@ -133,21 +135,21 @@ def running_totals_desc(counts: DataFrame, order_col: str, sum_cols: Sequence[st
     bucketed = Bucketizer(
         splits=splits, inputCol=order_col, outputCol="_bucket", handleInvalid="keep"
     ).transform(counts)
-    totals = bucketed.groupBy("_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
-    above = Window.orderBy(F.col("_bucket").desc()).rowsBetween(
+    totals = bucketed.groupBy(*by, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    above = Window.partitionBy(*by).orderBy(F.col("_bucket").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = totals.select(
-        "_bucket",
+        *by, "_bucket",
         *[F.coalesce(F.sum(f"_t_{c}").over(above), F.lit(0)).alias(f"_o_{c}") for c in sum_cols],
     )
-    within = Window.partitionBy("_bucket").orderBy(F.col(order_col).desc()).rowsBetween(
+    within = Window.partitionBy(*by, "_bucket").orderBy(F.col(order_col).desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     running = bucketed.select(
         "*", *[F.sum(c).over(within).alias(f"_w_{c}") for c in sum_cols]
     )
-    return running.join(F.broadcast(offsets), "_bucket").select(
+    return running.join(F.broadcast(offsets), [*by, "_bucket"]).select(
         *counts.columns,
         *[(F.col(f"_w_{c}") + F.col(f"_o_{c}")).alias(f"cum_{c}") for c in sum_cols],
     )
@@ -205,10 +207,36 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> Da
     )
 
 
-def model_metrics(scored: DataFrame, label: str = "label", score: str = "probability",
-                  prediction: str = "prediction") -> dict[str, float | None]:
-    """Accuracy, weighted F1 and AUC of one scored table, as fractions."""
-    acc = accuracy(scored, label, prediction).first()["accuracy"]
-    f1 = weighted_f1(scored, label, prediction).first()["weighted_f1"]
-    auc = roc_auc(scored, label, score).first()["auc"]
-    return {"accuracy": acc, "weighted_f1": f1, "auc": auc}
+def group_metrics(scored: DataFrame, by: str, label: str = "label", score: str = "probability",
+                  prediction: str = "prediction") -> DataFrame:
+    """Accuracy, macro precision and recall, weighted F1 and AUC of each group, as fractions.
+
+    One set of counts per group and distinct score gives every figure, so the scored rows
+    are read once however many models or folds they hold.  ``prediction`` must follow from
+    the score.  Any 0/0 counts as 0, but a group without both labels has no AUC.  Rows
+    without a label are left out.
+    """
+    counts = materialize(scored.where(F.col(label).isNotNull()).groupBy(by, F.col(score).alias("threshold")).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"),
+        F.max(prediction).alias("predicted")))
+    # A positive outscores the negatives below it and half of those at its own score.
+    beaten = F.col("pos") * (F.col("cum_neg") - F.col("neg") / 2)
+    c = running_totals_desc(counts, "threshold", ["neg"], by=[by]).groupBy(by).agg(
+        F.sum("pos").alias("p"), F.sum("neg").alias("n"), F.sum(beaten).alias("lost"),
+        F.sum(F.col("pos") * F.col("predicted")).alias("tp"), F.sum(F.col("neg") * F.col("predicted")).alias("fp"))
+    p, n, tp, fp = (F.col(x).cast("double") for x in ("p", "n", "tp", "fp"))
+    tn, fn = n - fp, p - tp
+    f1 = lambda hit, wrong, missed: _safe_div(2 * hit, 2 * hit + wrong + missed)
+    return c.select(
+        by, (F.col("p") + F.col("n")).alias("rows"), ((tp + tn) / (p + n)).alias("accuracy"),
+        ((_safe_div(tp, tp + fp) + _safe_div(tn, tn + fn)) / 2).alias("macro_precision"),
+        ((_safe_div(tp, p) + _safe_div(tn, n)) / 2).alias("macro_recall"),
+        ((p * f1(tp, fp, fn) + n * f1(tn, fn, fp)) / (p + n)).alias("weighted_f1"),
+        F.when((p > 0) & (n > 0), 1 - F.col("lost") / (p * n)).alias("auc"))
+
+
+def model_leaderboard(scored: DataFrame, by: str = "model") -> DataFrame:
+    """Models ranked by AUC (ties by name), with accuracy and weighted F1, in percent."""
+    percent = [F.bround(F.col(c) * 100, 1).alias(c) for c in ("accuracy", "weighted_f1", "auc")]
+    rank = F.row_number().over(Window.orderBy(F.col("auc").desc_nulls_last(), by)).cast("int")
+    return group_metrics(scored, by).select(by, *percent).withColumn("rank", rank)

@@ -37,7 +37,7 @@ SUMMARY_MEASURES = (
 BEDROOMS, HOUSING_CATEGORY, LETTING_TYPE, GARDEN = "BED", "HCAT", "LPT", "GDN"
 
 
-def _main_tenant(spells: DataFrame, parties: DataFrame, persons: DataFrame) -> DataFrame:
+def main_tenant(spells: DataFrame, parties: DataFrame, persons: DataFrame) -> DataFrame:
     """The tenancy's 'Y' spell with the lowest person_ref, its codes and relationship."""
     chosen = (
         spells.where(F.col("main_tenant_indicator") == "Y")
@@ -135,7 +135,7 @@ def modelling_table(tables: dict[str, DataFrame], summary: DataFrame) -> DataFra
         _property_features(tables["property_elements"]), "property_ref", "left"
     )
     out = (
-        base.join(_main_tenant(tables["tenant_spells"], tables["parties"],
+        base.join(main_tenant(tables["tenant_spells"], tables["parties"],
                                tables["household_persons"]), "tenancy_ref", "left")
         .join(_successor(tables["tenancy_instances"]), "tenancy_ref", "left")
         .join(prop, "tenancy_ref", "left")

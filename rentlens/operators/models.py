@@ -118,6 +118,62 @@ class LinearDiscriminant(Estimator, DefaultParamsReadable, DefaultParamsWritable
         return LinearScoreModel(weightsJson=json.dumps([float(x) for x in w]), intercept=float(b))
 
 
+class _BayesParams(Params):
+    classesJson = Param(Params._dummy(), "classesJson", "prior, means and variances by label",
+                        TypeConverters.toString)
+
+
+class GaussianNaiveBayesModel(Model, _BayesParams, DefaultParamsReadable, DefaultParamsWritable):
+    """Scores rows by the sum of log densities, which stay finite where densities vanish."""
+
+    @keyword_only
+    def __init__(self, *, classesJson="{}"):
+        super().__init__()
+        self._setDefault(classesJson="{}")
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        classes = json.loads(self.getOrDefault(self.classesJson))
+
+        def log_density(fitted: dict) -> Column:
+            mean, twice = (F.array(*[F.lit(v) for v in vs])
+                           for vs in (fitted["mean"], [2 * v for v in fitted["variance"]]))
+            # A feature without any spread says nothing.
+            terms = F.zip_with(F.zip_with(vector_to_array(F.col(FEATURES)), mean, lambda x, m: (x - m) ** 2),
+                               twice, lambda d, v: F.when(v > 0, -d / v).otherwise(0.0))
+            constant = np.log(fitted["prior"]) - sum(
+                0.5 * np.log(2 * np.pi * v) for v in fitted["variance"] if v > 0)
+            return F.aggregate(terms, F.lit(float(constant)), lambda s, x: s + x)
+
+        if len(classes) == 1:
+            p = F.lit(float(next(iter(classes))))
+        else:
+            p = 1.0 / (1.0 + F.exp(log_density(classes["0"]) - log_density(classes["1"])))
+        return dataset.withColumn("probability", array_to_vector(F.array(1.0 - p, p))).withColumn(
+            "prediction", (p > 0.5).cast("double"))
+
+
+class GaussianNaiveBayes(Estimator, DefaultParamsReadable, DefaultParamsWritable):
+    """Gaussian naive Bayes with one aggregation per label.
+
+    Every variance is raised by 1e-9 of the largest variance of any feature over all
+    rows, so a feature that is constant within a label does not divide by zero.
+    """
+
+    smoothing = 1e-9
+
+    def _fit(self, dataset: DataFrame) -> GaussianNaiveBayesModel:
+        moments = Summarizer.metrics("mean", "variance", "count").summary(F.col(FEATURES)).alias("s")
+        spread = lambda s: s["variance"].toArray() * (s["count"] - 1) / s["count"]
+        whole = dataset.select(moments).first()["s"]
+        more = self.smoothing * float(spread(whole).max(initial=0.0))
+        classes = {
+            str(int(r[LABEL])): {"prior": r["s"]["count"] / whole["count"], "mean": r["s"]["mean"].toArray().tolist(),
+                                 "variance": (spread(r["s"]) + more).tolist()}
+            for r in dataset.groupBy(LABEL).agg(moments).collect()}
+        return GaussianNaiveBayesModel(classesJson=json.dumps(classes))
+
+
 class _CParams(Params):
     C = Param(Params._dummy(), "C", "inverse L2 strength per row", TypeConverters.toFloat)
 
@@ -168,6 +224,8 @@ def make_classifier(name: str, seed: int = SEED, **overrides):
         return PenalizedLogisticRegression(C=overrides.get("C", 1.0))
     if name == "linear_discriminant":
         return LinearDiscriminant()
+    if name == "gaussian_nb":
+        return GaussianNaiveBayes()
     raise ValueError(f"unknown model {name}")
 
 
@@ -213,35 +271,3 @@ def gaussian_nb_statistics(train: DataFrame, names: list[str]) -> DataFrame:
         F.when(F.col("n") > 1, F.col("var") * (F.col("n") - 1) / F.col("n"))
         .otherwise(F.lit(0.0)).alias("variance"),
     )
-
-
-def gaussian_nb_scores(df: DataFrame, stats: list, names: list[str],
-                       var_smoothing: float = 1e-9) -> DataFrame:
-    """Score rows with Gaussian naive Bayes statistics (collected rows).
-
-    A tiny multiple of the largest variance is added before dividing, so a
-    feature that is constant within a class does not divide by zero.
-    """
-    by_label: dict[int, dict] = {}
-    for r in stats:
-        d = by_label.setdefault(r["label"], {"prior": r["prior"], "mean": {}, "var": {}})
-        d["mean"][r["feature"]] = r["mean"]
-        d["var"][r["feature"]] = r["variance"]
-    eps = var_smoothing * max([v for d in by_label.values() for v in d["var"].values()] + [0.0])
-    x = vector_to_array(F.col(FEATURES))
-    logp = {}
-    for label, d in by_label.items():
-        terms = F.lit(float(np.log(d["prior"])))
-        for i, n in enumerate(names):
-            v = d["var"][n] + eps
-            if v <= 0:
-                continue
-            terms = terms - F.lit(0.5 * float(np.log(2 * np.pi * v))) - (
-                (x[i] - F.lit(d["mean"][n])) ** 2 / F.lit(2 * v)
-            )
-        logp[label] = terms
-    diff = logp.get(1, F.lit(float("-inf"))) - logp.get(0, F.lit(float("-inf")))
-    p = 1.0 / (1.0 + F.exp(-diff))
-    return df.withColumn("probability", p).withColumn(
-        "prediction", (F.col("probability") > 0.5).cast("int")
-    )

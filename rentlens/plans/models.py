@@ -10,6 +10,8 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorSlicer
@@ -124,52 +126,51 @@ def fit_logistic_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, weight double")
 
 
-def gaussian_nb_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Class priors and per-class feature means and variances on training rows."""
+def gaussian_nb_statistics(spark: SparkSession, base_dir: str, output_path: str | None = None) -> DataFrame:
+    """Class priors and per-class feature means and variances on training rows.
+
+    The test rows are scored with them and written to ``output_path``, by default a fresh
+    folder beside the saved models.
+    """
     prepared, encoder = prepared_split(spark, base_dir)
-    return ops.gaussian_nb_statistics(train_rows(prepared), encoder.feature_names())
+    train = train_rows(prepared)
+    scored = ops.scored_rows(ops.make_classifier("gaussian_nb").fit(train), test_rows(prepared))
+    write_csv(scored, output_path or f"{model_dir(spark, 'gaussian_nb')}-scored")
+    return ops.gaussian_nb_statistics(train, encoder.feature_names())
 
 
-def gaussian_nb_test_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Test rows scored with the fitted Gaussian naive Bayes statistics."""
-    prepared, encoder = prepared_split(spark, base_dir)
-    names = encoder.feature_names()
-    stats = ops.gaussian_nb_statistics(train_rows(prepared), names).collect()
-    return ops.gaussian_nb_scores(test_rows(prepared), stats, names).select(
-        "tenancy_ref", F.col("label").cast("int").alias("label"), "prediction", "probability"
-    )
+def gaussian_nb_scores(spark: SparkSession, base_dir: str, output_path: str | None = None,
+                       folds: int = FOLDS) -> DataFrame:
+    """Test rows scored by Gaussian naive Bayes.
+
+    Cross-validated accuracy, ROC points, AUC and the figures of each class go to
+    ``output_path``, by default a fresh folder beside the saved models.
+    """
+    return train_arrears_model(spark, base_dir, "gaussian_nb", None,
+                               output_path or f"{model_dir(spark, 'gaussian_nb')}-report", folds)
 
 
-def _leaderboard_row(name: str, scored: DataFrame) -> tuple:
-    m = M.model_metrics(scored, "label", "probability", "prediction")
-    return (name, m["accuracy"], m["weighted_f1"], m["auc"])
+def scored_by_all(models: dict, test: DataFrame) -> DataFrame:
+    """The test rows as scored by each of several fitted models, in one table."""
+    return reduce(DataFrame.unionByName, [
+        ops.scored_rows(model, test).withColumn("model", F.lit(name)) for name, model in models.items()])
 
 
 def compare_models(spark: SparkSession, base_dir: str, output_path: str | None = None,
                    parallelism: int = 5) -> DataFrame:
-    """Fit the five candidate models on one cached split and rank them by test AUC."""
-    from concurrent.futures import ThreadPoolExecutor
+    """Fit the five candidate models on one cached split and rank them by test AUC.
 
+    The leaderboard is written to ``output_path``, by default a fresh folder beside the
+    saved models.
+    """
     prepared, _ = prepared_split(spark, base_dir)
-    train, test = train_rows(prepared), test_rows(prepared)
+    train = train_rows(prepared)
     validate_model_input(train)
-
-    def run(name):
-        model = ops.make_classifier(name).fit(train)
-        return _leaderboard_row(name, ops.scored_rows(model, test))
-
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        rows = list(pool.map(run, ops.RANKED_MODELS))
-    board = spark.createDataFrame(rows, "model string, accuracy double, weighted_f1 double, auc double")
-    pct = [F.bround(F.col(c) * 100, 1).alias(c) for c in ("accuracy", "weighted_f1", "auc")]
-    from pyspark.sql import Window
-
-    ranked = board.select("model", *pct).withColumn(
-        "rank",
-        F.row_number().over(Window.orderBy(F.col("auc").desc_nulls_last(), "model")).cast("int"),
-    )
-    if output_path:
-        write_csv(ranked, output_path)
+        fitted = pool.map(lambda name: ops.make_classifier(name).fit(train), ops.RANKED_MODELS)
+        models = dict(zip(ops.RANKED_MODELS, fitted))
+    ranked = materialize(M.model_leaderboard(scored_by_all(models, test_rows(prepared))))
+    write_csv(ranked, output_path or model_dir(spark, "leaderboard"))
     return ranked
 
 
@@ -180,13 +181,12 @@ def leakage_ablation(spark: SparkSession, base_dir: str) -> DataFrame:
     others = [i for i, n in enumerate(encoder.feature_names()) if n != LEAKING_FEATURE]
     fewer = VectorSlicer(inputCol="features_vec", outputCol="fewer", indices=others).transform(prepared)
     fewer = fewer.drop("features_vec").withColumnRenamed("fewer", "features_vec")
-    rows = []
-    for variant, table in (("all", prepared), (f"without_{LEAKING_FEATURE}", fewer)):
-        model = ops.make_classifier(CHOSEN_MODEL).fit(train_rows(table))
-        rows.append(_leaderboard_row(variant, ops.scored_rows(model, test_rows(table))))
-    return spark.createDataFrame(
-        rows, "variant string, accuracy double, weighted_f1 double, auc double"
-    )
+    scored = [
+        ops.scored_rows(ops.make_classifier(CHOSEN_MODEL).fit(train_rows(table)), test_rows(table))
+        .withColumn("variant", F.lit(variant))
+        for variant, table in (("all", prepared), (f"without_{LEAKING_FEATURE}", fewer))]
+    return M.group_metrics(scored[0].union(scored[1]), "variant").select(
+        "variant", "accuracy", "weighted_f1", "auc").orderBy("variant")
 
 
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -285,18 +285,20 @@ def load_stacking(path: str):
 
 
 def write_report(scored: DataFrame, train: DataFrame, algorithm: str, folds: int, output_path: str) -> dict:
-    """Write scored test rows, ROC points and metrics below ``output_path``.
+    """Write scored test rows, ROC points, class figures and metrics below ``output_path``.
 
-    The metrics are the cross-validated accuracy on ``train`` and the test AUC.
+    The metrics are the cross-validated accuracy on ``train``, test accuracy and test AUC.
     """
     scored = materialize(scored)
     write_csv(scored, f"{output_path}/scored_test_rows")
     write_csv(M.roc_curve(scored, "label", "probability"), f"{output_path}/roc_points")
+    write_csv(M.classification_report(scored), f"{output_path}/classes")
     accuracy = [r["accuracy"] for r in sel.cross_validate(train, lambda: ops.make_classifier(algorithm), folds)]
     report = {
         "algorithm": algorithm,
         "cv_accuracy": accuracy,
         "cv_mean_accuracy": sel.mean_std(accuracy)[0],
+        "test_accuracy": M.accuracy(scored).first()["accuracy"],
         "test_auc": M.roc_auc(scored, "label", "probability").first()["auc"],
     }
     scored.sparkSession.createDataFrame([(json.dumps(report),)], "report string").coalesce(1).write.mode(

@@ -6,8 +6,10 @@ import os
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from rentlens.operators import metrics
 from rentlens.operators import models as ops
 from rentlens.operators import selection as sel
 from rentlens.plans import jobs
@@ -27,17 +29,23 @@ def prepared(spark):
 
 
 def test_logistic_regression_reaches_the_penalised_optimum(spark, prepared):
+    """Same probabilities as Newton's method on sum(log loss) + |w|^2 / 2."""
     prep, encoder, x, y = prepared
     model = ops.make_classifier("logistic_regression").fit(prep.where(~F.col("is_test")))
-    w, b = model.coefficients.toArray(), model.intercept
-    z = x @ w + b
-    p = 1 / (1 + np.exp(-z))
-    # gradient of sum(log loss) + |w|^2 / 2 vanishes at the optimum
-    grad_w = x.T @ (p - y) + w
-    grad_b = np.sum(p - y)
-    scale = max(1.0, np.abs(x).sum())
-    assert np.abs(grad_w).max() / scale < 1e-4
-    assert abs(grad_b) / scale < 1e-4
+    a = np.hstack([x, np.ones((len(x), 1))])
+    penalty = np.diag([1.0] * x.shape[1] + [0.0])
+    w = np.zeros(a.shape[1])
+    loss = lambda w: np.logaddexp(0, a @ w).sum() - y @ (a @ w) + w @ penalty @ w / 2
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-(a @ w)))
+        step = np.linalg.lstsq((a.T * (p * (1 - p))) @ a + penalty, a.T @ (p - y) + penalty @ w, rcond=None)[0]
+        size = 1.0
+        while loss(w - size * step) > loss(w) and size > 1e-6:
+            size /= 2
+        w = w - size * step
+    got = np.append(model.coefficients.toArray(), model.intercept)
+    assert loss(got) <= loss(w) * (1 + 1e-4) + 1e-6
+    assert np.allclose(1 / (1 + np.exp(-(a @ got))), 1 / (1 + np.exp(-(a @ w))), atol=0.01)
 
 
 def test_linear_discriminant_matches_numpy(spark, prepared):
@@ -74,6 +82,54 @@ def test_gaussian_nb_statistics_match_numpy(spark, prepared):
         assert r["variance"] == pytest.approx(col.var(), abs=1e-9)
 
 
+def test_gaussian_nb_scores_match_numpy(spark, prepared):
+    prep, _, x, y = prepared
+    test = prep.where(F.col("is_test"))
+    got = {r.tenancy_ref: r for r in ops.scored_rows(
+        ops.make_classifier("gaussian_nb").fit(prep.where(~F.col("is_test"))), test).collect()}
+    more = 1e-9 * x.var(axis=0).max()
+    for r in test.collect():
+        s = []
+        for k in (0, 1):
+            m, v = x[y == k].mean(axis=0), x[y == k].var(axis=0) + more
+            s.append(np.log((y == k).mean()) - 0.5 * np.sum(
+                np.log(2 * np.pi * v) + (r.features_vec.toArray() - m) ** 2 / v))
+        with np.errstate(over="ignore"):
+            want = 1 / (1 + np.exp(s[0] - s[1]))
+        assert got[r.tenancy_ref].probability == pytest.approx(want, abs=1e-6)
+        assert got[r.tenancy_ref].prediction == (got[r.tenancy_ref].probability > 0.5)
+
+
+def test_gaussian_nb_of_odd_rows(spark):
+    """One label only, a feature without spread, and values far outside the training rows."""
+    rows = [(1, 0, Vectors.dense(1.0, 5.0)), (2, 0, Vectors.dense(2.0, 5.0)), (3, 1, Vectors.dense(9.0, 5.0))]
+    train = spark.createDataFrame(rows, ["tenancy_ref", "label", "features_vec"])
+    far = spark.createDataFrame([(4, 0, Vectors.dense(-1e6, 1e6))], ["tenancy_ref", "label", "features_vec"])
+    model = ops.make_classifier("gaussian_nb").fit(train)
+    assert 0 <= ops.scored_rows(model, far).first().probability <= 1
+    single = ops.make_classifier("gaussian_nb").fit(train.where("label = 1"))
+    assert ops.scored_rows(single, far).first()[2:] == (1.0, 1)
+
+
+def test_group_metrics_match_plain_counts(spark):
+    """Every figure of three groups with tied scores; the last group has one label only."""
+    r = np.random.default_rng(2)
+    rows = [(f"m{i % 3}", int(r.random() < 0.4) if i % 3 < 2 else 1, round(float(r.random()), 1)) for i in range(300)]
+    df = spark.createDataFrame(rows, "model string, label int, probability double").withColumn(
+        "prediction", (F.col("probability") > 0.5).cast("int"))
+    for g in metrics.group_metrics(df, "model").collect():
+        own = [(label, p) for m, label, p in rows if m == g.model]
+        pos, neg = [p for label, p in own if label], [p for label, p in own if not label]
+        hit = sum(p > 0.5 for p in pos) + sum(p <= 0.5 for p in neg)
+        assert (g.rows, g.accuracy) == (len(own), pytest.approx(hit / len(own)))
+        report = {c["class"]: c for c in metrics.classification_report(df.where(F.col("model") == g.model)).collect()}
+        assert g.weighted_f1 == pytest.approx(report["weighted avg"].f1)
+        assert g.macro_precision == pytest.approx(report["macro avg"].precision)
+        assert g.macro_recall == pytest.approx(report["macro avg"].recall)
+        wins = sum((p > n) + (p == n) / 2 for p in pos for n in neg)
+        assert g.auc == (pytest.approx(wins / len(pos) / len(neg)) if neg else None)
+
+
 def test_saved_model_scores_identically(spark, prepared, scratch_dir):
     prep, encoder, _, _ = prepared
     model = ops.make_classifier("random_forest", numTrees=10).fit(prep.where(~F.col("is_test")))
