@@ -10,11 +10,15 @@ watermark is used: nothing is dropped as too late.
 
 Three tables are kept under one root: ``periods`` (kept posting per tenancy and
 period), ``status`` (one row per tenancy and month) and ``summary`` (one row per
-tenancy).  All are split into buckets by a hash of the tenancy.  A batch rewrites
-only the buckets of the tenancies it touches, as a new version, and then writes a
-commit marker that names the version of every bucket.  After a stop, Spark replays
-the first uncommitted batch with the same id; it starts from the last marker
-before it, so a restart neither loses nor double counts postings.
+tenancy).  A batch writes only the rows that it changes, as a change folder; a read
+takes the latest row of each key.  After ``MERGE_AFTER`` batches the changes are merged
+into a whole table, so reads stay short.  A commit marker then names the folders in use.
+After a stop, Spark replays the first uncommitted batch with the same id; it starts from
+the last marker before it, so a restart neither loses nor double counts postings.
+
+Folder names repeat in a cycle.  Writing a folder replaces what an earlier batch, also
+one of an earlier run, left there, so the state never holds more than two whole tables
+and the changes of three spans between merges of each kind.
 """
 
 from __future__ import annotations
@@ -23,60 +27,60 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rentlens.operators import ledger as L
 from rentlens.schemas import TABLE_SCHEMAS
 from rentlens.session import materialize
 
 KEPT = ("posted_at", "entry_id", "tenancy_type", "account_number", "arrears_amount")
-PERIOD_SCHEMA = (
-    "tenancy_ref bigint, period_start date, posted_at timestamp_ntz, entry_id bigint, "
-    "tenancy_type string, account_number bigint, arrears_amount double"
-)
-
-
-STATUS_SCHEMA = ("tenancy_ref bigint, month date, tenancy_type string, last_balance double, "
-                 "in_arrears int, periods bigint")
-SUMMARY_SCHEMA = ("tenancy_ref bigint, tenancy_type string, total_months bigint, "
-                  "percentage_in_arrears double, max_consec_months bigint, "
-                  "longterm_arrears_num bigint, current_arrears_length bigint, "
-                  "last_arrears_status int")
-SCHEMAS = {"periods": PERIOD_SCHEMA, "status": STATUS_SCHEMA, "summary": SUMMARY_SCHEMA}
-#: Parts of the state; a batch rewrites those it touches, so more suit a larger state.
-BUCKETS = 64
+# Of rows with the same key, that with the greatest values after the key counts: the
+# latest posting of a period, and the row of the latest batch elsewhere.
+KEYS = {"periods": ("tenancy_ref", "period_start"), "status": ("tenancy_ref", "month"), "summary": ("tenancy_ref",)}
+SCHEMAS = {
+    "periods": "tenancy_ref bigint, period_start date, posted_at timestamp_ntz, entry_id bigint, "
+               "tenancy_type string, account_number bigint, arrears_amount double",
+    "status": "tenancy_ref bigint, month date, batch bigint, tenancy_type string, last_balance double, "
+              "in_arrears int, periods bigint",
+    "summary": "tenancy_ref bigint, batch bigint, tenancy_type string, total_months bigint, "
+               "percentage_in_arrears double, max_consec_months bigint, longterm_arrears_num bigint, "
+               "current_arrears_length bigint, last_arrears_status int",
+}
+#: Batches whose changes lie side by side before they are merged.
+MERGE_AFTER = 16
+NOTHING = {"whole": None, "changes": []}
+
+
+def _latest_rows(table: str, df: DataFrame) -> DataFrame:
+    """One row per key (map-side combined)."""
+    keys = KEYS[table]
+    rest = [c for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(F.max(F.struct(*rest)).alias("k")).select(*keys, "k.*")
 
 
 def _kept_periods(postings: DataFrame) -> DataFrame:
-    """Latest non-null posting per tenancy and period (map-side combined)."""
-    return (
-        postings.where(F.col("arrears_amount").isNotNull())
-        .groupBy("tenancy_ref", "period_start")
-        .agg(F.max(F.struct(*KEPT)).alias("k"))
-        .select("tenancy_ref", "period_start", *[F.col(f"k.{c}").alias(c) for c in KEPT])
-    )
+    """Latest non-null posting per tenancy and period."""
+    postings = postings.where(F.col("arrears_amount").isNotNull())
+    return _latest_rows("periods", postings.select(*KEYS["periods"], *KEPT))
 
 
 class LedgerStateStore:
-    """Bucketed, versioned Parquet tables under ``root`` with a commit log.
+    """Tables under ``root`` as whole tables and changes, with a commit log.
 
-    A marker is one small file, ``_commits/b=ID``, that maps buckets to versions.  A
-    log that was never begun means no state; a log that can't be read is an error.
+    A marker is one small file, ``_commits/b=ID``, that names the folders in use.  A log
+    that was never begun means no state; a log that can't be read is an error.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, merge_after: int = MERGE_AFTER):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
+        self.merge_after = merge_after
         self._jvm = spark.sparkContext._jvm
         self._files = self._hadoop_path("").getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._made: set[str] = set()
 
     def _hadoop_path(self, name: str):
         return self._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
 
-    def bucket(self):
-        return F.pmod(F.xxhash64("tenancy_ref"), F.lit(self.buckets)).cast("int")
-
     def committed(self) -> list[int]:
         log = self._hadoop_path("_commits")
         if not self._files.exists(log):
@@ -84,87 +88,75 @@ class LedgerStateStore:
         names = [f.getPath().getName() for f in self._files.listStatus(log)]
         return sorted(int(n[2:]) for n in names if n.startswith("b="))
 
-    def versions(self, batch_id: int | None) -> dict[int, int]:
-        """The version of each bucket as of a committed batch."""
+    def marker(self, batch_id: int | None) -> dict:
+        """The folders in use as of a committed batch."""
         if batch_id is None:
-            return {}
-        row = self.spark.read.text(f"{self.root}/_commits/b={batch_id}").first()
-        return {int(k): v for k, v in json.loads(row["value"]).items()}
+            return NOTHING
+        found = json.loads(self.spark.read.text(f"{self.root}/_commits/b={batch_id}").first()["value"])
+        if found.keys() != NOTHING.keys():
+            raise ValueError(f"{self.root} holds a state of another layout; start with an empty folder")
+        return found
 
     def latest_before(self, batch_id: int) -> int | None:
         older = [v for v in self.committed() if v < batch_id]
         return older[-1] if older else None
 
-    def _folder(self, table: str, version: int, bucket: int) -> str:
-        return f"{self.root}/{table}/v={version}/bucket={bucket}"
-
-    def read(self, table: str, versions: dict[int, int], schema: str) -> DataFrame:
-        """A table's rows in the buckets of ``versions``."""
-        paths = [p for b, v in versions.items()
-                 if self._files.exists(self._jvm.org.apache.hadoop.fs.Path(p := self._folder(table, v, b)))]
+    def read(self, table: str, marker: dict) -> DataFrame:
+        """All rows of a table, with several per key."""
+        names = [f"whole={marker['whole']}"] * (marker["whole"] is not None) + [f"change={c}" for c in marker["changes"]]
+        paths = [f"{self.root}/{table}/{n}" for n in names if self._files.exists(self._hadoop_path(f"{table}/{n}"))]
         if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+            return self.spark.createDataFrame([], SCHEMAS[table])
+        return self.spark.read.schema(SCHEMAS[table]).parquet(*paths)
 
     def latest(self, table: str) -> DataFrame:
         done = self.committed()
         if not done:
             raise FileNotFoundError(f"no committed batch under {self.root}")
-        return self.read(table, self.versions(done[-1]), SCHEMAS[table])
+        return _latest_rows(table, self.read(table, self.marker(done[-1]))).drop("batch")
 
-    def write(self, df: DataFrame, table: str, version: int) -> None:
-        (df.withColumn("bucket", self.bucket()).repartition("bucket")
-         .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/{table}/v={version}"))
+    def write(self, df: DataFrame, table: str, name: str) -> None:
+        columns = T._parse_datatype_string(SCHEMAS[table]).names
+        df.select(columns).write.mode("overwrite").parquet(f"{self.root}/{table}/{name}")
 
-    def commit(self, batch_id: int, touched: list[int]) -> None:
-        """Write the marker, then remove versions that the last two markers don't name."""
-        before = self.latest_before(batch_id)
-        old = self.versions(before)
-        new = old | dict.fromkeys(touched, batch_id)
+    def commit(self, batch_id: int, marker: dict) -> None:
         part = self._hadoop_path(f"_commits/.{batch_id}")
         out = self._files.create(part, True)
-        out.write(bytearray(json.dumps(new).encode()))
+        out.write(bytearray(json.dumps(marker).encode()))
         out.close()
         if not self._files.rename(part, self._hadoop_path(f"_commits/b={batch_id}")):
             raise OSError(f"the marker of batch {batch_id} can't be written under {self.root}")
-        self._made |= {self._folder(t, batch_id, b) for t in SCHEMAS for b in touched}
-        in_use = {self._folder(t, v, b) for t in SCHEMAS for m in (old, new) for b, v in m.items()}
-        # Only folders of this run; those of earlier runs are left to whoever keeps the root.
-        for folder in self._made - in_use:
-            self._files.delete(self._jvm.org.apache.hadoop.fs.Path(folder), True)
-        self._made &= in_use
 
 
-def apply_batch(store: LedgerStateStore, batch: DataFrame, batch_id: int,
-                with_summary: bool = True) -> None:
+def apply_batch(store: LedgerStateStore, batch: DataFrame, batch_id: int) -> None:
     """Merge one micro-batch of postings into the three tables."""
-    done = store.committed()
-    if batch_id in done:
+    if batch_id in store.committed():
         return  # a replay after the commit marker was written
-    old = store.versions(store.latest_before(batch_id))
+    old = store.marker(store.latest_before(batch_id))
     # Read the batch once; what is left of it is one row per tenancy and period.
     incoming = materialize(_kept_periods(batch))
-    touched = [r[0] for r in incoming.select(store.bucket()).distinct().collect()]
-    held = {b: v for b, v in old.items() if b in set(touched)}
-
-    store.write(_kept_periods(store.read("periods", held, PERIOD_SCHEMA).unionByName(incoming)),
-                "periods", batch_id)
-    new = dict.fromkeys(touched, batch_id)
-    periods = store.read("periods", new, PERIOD_SCHEMA)
-    months = incoming.select("tenancy_ref", F.trunc("period_start", "month").alias("month")).distinct()
-    fresh = L.monthly_arrears_status(
-        periods.withColumn("month", F.trunc("period_start", "month"))
-        .join(months, ["tenancy_ref", "month"], "left_semi").drop("month"))
-    status = store.read("status", held, STATUS_SCHEMA).join(months, ["tenancy_ref", "month"], "left_anti")
-    store.write(status.unionByName(fresh), "status", batch_id)
-
-    if with_summary:
-        tenancies = months.select("tenancy_ref").distinct()
-        status = store.read("status", new, STATUS_SCHEMA)
-        fresh = L.tenancy_arrears_summary(status.join(tenancies, "tenancy_ref", "left_semi"))
-        summary = store.read("summary", held, SUMMARY_SCHEMA).join(tenancies, "tenancy_ref", "left_anti")
-        store.write(summary.unionByName(fresh), "summary", batch_id)
-    store.commit(batch_id, touched)
+    if incoming.isEmpty():
+        return store.commit(batch_id, old)
+    # Numbered since the last merge, so a name comes up again only after two more merges.
+    change = f"{old['whole']}-{len(old['changes'])}"
+    new = {"whole": old["whole"], "changes": [*old["changes"], change]}
+    number = F.lit(batch_id).cast("long")
+
+    store.write(incoming, "periods", f"change={change}")
+    months = materialize(incoming.select("tenancy_ref", F.trunc("period_start", "month").alias("month")).distinct())
+    periods = store.read("periods", new).withColumn("month", F.trunc("period_start", "month"))
+    touched = _kept_periods(periods.join(months, ["tenancy_ref", "month"], "left_semi"))
+    store.write(L.monthly_arrears_status(touched).withColumn("batch", number), "status", f"change={change}")
+    tenancies = months.select("tenancy_ref").distinct()
+    status = _latest_rows("status", store.read("status", new).join(tenancies, "tenancy_ref", "left_semi"))
+    store.write(L.tenancy_arrears_summary(status).withColumn("batch", number), "summary", f"change={change}")
+
+    if len(new["changes"]) >= store.merge_after:
+        whole = 1 - (old["whole"] or 0)
+        for table in SCHEMAS:
+            store.write(_latest_rows(table, store.read(table, new)), table, f"whole={whole}")
+        new = {"whole": whole, "changes": []}
+    store.commit(batch_id, new)
 
 
 def _stream_folder(spark: SparkSession, source: str) -> tuple[str, str | None]:
@@ -180,7 +172,7 @@ def _stream_folder(spark: SparkSession, source: str) -> tuple[str, str | None]:
 
 def start_ledger_stream(spark: SparkSession, source: str, state_root: str,
                         checkpoint: str, files_per_batch: int | None = None,
-                        with_summary: bool = True, available_now: bool = True):
+                        available_now: bool = True):
     """Start the stream over ledger files at ``source``; returns the query.
 
     ``files_per_batch`` bounds each micro-batch; ``available_now`` processes
@@ -196,7 +188,7 @@ def start_ledger_stream(spark: SparkSession, source: str, state_root: str,
     store = LedgerStateStore(spark, state_root)
     writer = (
         stream.writeStream.foreachBatch(
-            lambda df, bid: apply_batch(store, df, bid, with_summary)
+            lambda df, bid: apply_batch(store, df, bid)
         )
         .option("checkpointLocation", checkpoint)
     )

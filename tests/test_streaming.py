@@ -1,10 +1,12 @@
 """Streamed ledger: final tables equal the batch ones, across batches and restarts."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 import pytest
 
+from rentlens.operators import ledger as ops
 from rentlens.plans import ledger as ledger_plans, streaming as plans
 from rentlens.streaming import ledger_stream as S
 from tests.conftest import assert_rows_equal, data_dir
@@ -74,19 +76,37 @@ def test_query_resumes_and_replays_change_nothing(spark, scratch_dir):
     assert _rows(store.latest("status"), cols) == want
 
 
-def test_small_batch_rewrites_its_buckets_only(spark, scratch_dir):
-    """One made-up posting touches one bucket; replaced versions of the run go."""
-    store = S.LedgerStateStore(spark, os.path.join(scratch_dir, "state"), buckets=8)
+def test_small_batches_write_little_and_folders_are_used_again(spark, scratch_dir):
+    """One posting a batch, with a new store object each time, as after restarts."""
+    root = os.path.join(scratch_dir, "state")
     ledger = spark.read.parquet(os.path.join(data_dir("sf0.001"), "rent_ledger.parquet"))
-    S.apply_batch(store, ledger, 0)
-    one = ledger.where("arrears_amount is not null").limit(1)
-    for batch_id in (1, 2, 3):
-        S.apply_batch(store, one, batch_id)
-    versions = store.versions(3)
-    assert sorted(versions.values()) == [0] * 7 + [3]
-    bucket = next(b for b, v in versions.items() if v == 3)
-    kept = [v for v in range(4) if os.path.exists(f"{store.root}/periods/v={v}/bucket={bucket}")]
-    assert kept == [2, 3]
+    S.apply_batch(S.LedgerStateStore(spark, root, merge_after=3), ledger, 0)
+    rows = ledger.where("arrears_amount is not null").orderBy("entry_id").limit(12).collect()
+    folders = []
+    for n, row in enumerate(rows, 1):
+        # A later correction of the same period, made up for the test.
+        row = row.asDict() | {"entry_id": 10**9 + n, "arrears_amount": 1000.0 + n, "posted_at": dt.datetime(2021, 1, n)}
+        rows[n - 1] = row
+        store = S.LedgerStateStore(spark, root, merge_after=3)
+        S.apply_batch(store, spark.createDataFrame([row], ledger.schema), n)
+        if n in (1, 4):
+            change = store.marker(n)["changes"][-1]
+            assert [spark.read.parquet(f"{root}/{t}/change={change}").count() for t in S.SCHEMAS] == [1, 1, 1]
+        folders.append({t: len(os.listdir(f"{root}/{t}")) for t in S.SCHEMAS})
+    assert folders[-1] == folders[-4] and folders[-1]["periods"] <= 2 + 3 * 3
+    whole = ledger.union(spark.createDataFrame([[r[c] for c in ledger.columns] for r in rows], ledger.schema))
+    status = ops.monthly_arrears_status(ops.effective_ledger(whole))
+    for table, want in (("status", status), ("summary", ops.tenancy_arrears_summary(status))):
+        assert_rows_equal(_rows(store.latest(table), want.columns), _rows(want, want.columns))
+
+
+def test_other_layout_is_refused(spark, scratch_dir):
+    store = S.LedgerStateStore(spark, os.path.join(scratch_dir, "state"))
+    os.makedirs(f"{store.root}/_commits")
+    with open(f"{store.root}/_commits/b=0", "w") as file:
+        file.write('{"3": 0}')
+    with pytest.raises(ValueError, match="another layout"):
+        store.latest("status")
 
 
 def test_unreadable_log_is_an_error(spark, scratch_dir):
