@@ -24,10 +24,11 @@ STATES, OWN_CLASS, ENDINGS = 8, 2000, 512
 CLASSES = OWN_CLASS + ENDINGS + 1
 #: Words whose counts travel with the model; a bound on its size, not on the vocabulary.
 CARRIED = 1 << 17
-#: Rounds of Baum-Welch.
-ROUNDS = 13
+#: Most rounds of Baum-Welch, and the least gain in log likelihood a token that calls for another.
+ROUNDS, GAIN = 13, 0.001
 END = np.uint64(1)  # stands for the end of a text among word names
-BLOCK = 1 << 22
+#: Bytes of text that are handled together when texts are scored, and in training.
+BLOCK, TRAINING_BLOCK = 1 << 22, 1 << 24
 
 
 def _tokens(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,6 +59,22 @@ def word_counts(texts: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.first("kind").alias("kind"), F.sum("n").alias("n")))
 
 
+def by_step(kinds: np.ndarray, by_row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Classes ordered by place in their row, rows with a class at each place, order of rows.
+
+    All rows then advance together, longest first, and each step reads one stretch.
+    """
+    lengths = np.diff(by_row)
+    order = np.argsort(-lengths, kind="stable")
+    active = np.searchsorted(-lengths[order], -np.arange(int(lengths.max(initial=0))), "left")
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    place = np.arange(len(kinds)) - np.repeat(by_row[:-1], lengths)
+    codes = np.empty(len(kinds), kinds.dtype)
+    codes[(np.cumsum(active) - active)[place] + np.repeat(rank, lengths)] = kinds
+    return codes, active, order
+
+
 class HiddenMarkovModel:
     """Start, transition and emission probabilities of latent states over word classes."""
 
@@ -70,47 +87,50 @@ class HiddenMarkovModel:
         emit = self.prior[:, None] * np.exp(0.5 * r.normal(size=(len(mass), STATES)))
         self.emit = emit / emit.sum(axis=0)
 
-    def forward(self, kinds: np.ndarray, by_row: np.ndarray, keep: bool = False):
-        """Natural log likelihood of each row of classes; with ``keep`` also what learning needs.
-
-        All rows advance together, one token at a time, longest first.
-        """
-        lengths = np.diff(by_row)
-        order = np.argsort(-lengths, kind="stable")
-        first, total = by_row[:-1][order], np.zeros(len(order))
-        active = np.searchsorted(-lengths[order], -np.arange(int(lengths.max(initial=0))), "left")
-        alphas = np.zeros((len(kinds), STATES)) if keep else None
-        scales = np.ones(len(kinds)) if keep else None
-        a = np.broadcast_to(self.start, (len(order), STATES))
-        for t, n in enumerate(active.tolist()):
-            at = first[:n] + t
-            a = (a[:n] @ self.move if t else a[:n]) * self.emit[kinds[at]]
+    def _forward(self, codes: np.ndarray, active: np.ndarray, keep: bool = False) -> tuple:
+        """Natural log likelihood of each row, and with ``keep`` all state chances and scales."""
+        total = np.zeros(int(active.max(initial=0)))
+        alphas, scales = (np.empty((len(codes), STATES)), np.empty(len(codes))) if keep else (None, None)
+        a, at = np.broadcast_to(self.start, (len(total), STATES)), 0
+        for n in active.tolist():
+            a = (a[:n] @ self.move if at else a[:n]) * self.emit[codes[at: at + n]]
             scale = a.sum(axis=1)
-            a = a / scale[:, None]
+            a /= scale[:, None]
             total[:n] += np.log(scale)
             if keep:
-                alphas[at], scales[at] = a, scale
-        out = np.zeros(len(order))
-        out[order] = total
-        return (out, first, active, alphas, scales) if keep else out
+                alphas[at: at + n], scales[at: at + n] = a, scale
+            at += n
+        return total, alphas, scales
 
-    def expected(self, kinds: np.ndarray, by_row: np.ndarray) -> np.ndarray:
-        """Expected starts, moves and emissions, below each other in one table."""
-        _, first, active, alphas, scales = self.forward(kinds, by_row, keep=True)
-        moves, b, more = np.zeros((STATES, STATES)), np.ones((0, STATES)), 0
-        for t in range(len(active) - 1, -1, -1):
-            n = int(active[t])
+    def forward(self, kinds: np.ndarray, by_row: np.ndarray) -> np.ndarray:
+        """Natural log likelihood of each row of classes."""
+        codes, active, order = by_step(kinds, by_row)
+        out = np.zeros(len(order))
+        found = self._forward(codes, active)[0]
+        out[order[: len(found)]] = found
+        return out
+
+    def counts(self, codes: np.ndarray, active: np.ndarray) -> tuple[np.ndarray, float]:
+        """Expected starts, moves and emissions, below each other, and the log likelihood."""
+        total, alphas, scales = self._forward(codes, active, keep=True)
+        moves, b, more, at = np.zeros((STATES, STATES)), np.ones((0, STATES)), 0, len(codes)
+        for n in active[::-1].tolist():
+            after, at = at, at - n
             now = np.ones((n, STATES))
             if more:
-                after = first[:more] + t + 1
-                ahead = self.emit[kinds[after]] * b / scales[after][:, None]
-                moves += alphas[first[:more] + t].T @ ahead
+                ahead = self.emit[codes[after: after + more]] * b
+                ahead /= scales[after: after + more, None]
+                moves += alphas[at: at + more].T @ ahead
                 now[:more] = ahead @ self.move.T
+                alphas[after: after + more] *= b  # the chance of each state given the whole row
             b, more = now, n
-            alphas[first[:n] + t] *= b  # now the chance of each state given the whole row
-        starts = alphas[first[: int(active[0])]].sum(axis=0) if len(active) else np.zeros(STATES)
-        emits = np.stack([np.bincount(kinds, alphas[:, s], CLASSES) for s in range(STATES)], axis=1)
-        return np.vstack([starts, moves * self.move, emits])
+        alphas[:more] *= b
+        emits = np.stack([np.bincount(codes, alphas[:, s], CLASSES) for s in range(STATES)], axis=1)
+        return np.vstack([alphas[:more].sum(axis=0), moves * self.move, emits]), float(total.sum())
+
+    def expected(self, kinds: np.ndarray, by_row: np.ndarray) -> np.ndarray:
+        """Expected counts of rows of classes."""
+        return self.counts(*by_step(kinds, by_row)[:2])[0]
 
     def learn(self, table: np.ndarray) -> None:
         """Take over expected counts, smoothed a little towards the class shares."""
@@ -154,32 +174,62 @@ class LanguageModel:
         return np.where(known, self.kind[at], kinds), np.where(known, self.n[at], -1)
 
 
+def _encode(model: LanguageModel):
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, raw, offsets in blocks(batch.column("text"), TRAINING_BLOCK):
+                names, kinds, by_row = _tokens(raw, offsets)
+                codes, active, _ = by_step(model.look_up(names, kinds)[0].astype(np.uint16), by_row)
+                yield pa.RecordBatch.from_pydict({
+                    "codes": pa.array([codes.tobytes()], pa.binary()),
+                    "active": pa.array([active.astype(np.int32).tobytes()], pa.binary())})
+    return encode
+
+
 def _expect(model: LanguageModel):
+    states = model.states
+
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((1 + STATES + CLASSES, STATES))
+        total = np.zeros((2 + STATES + CLASSES, STATES))
         for batch in batches:
-            for _, raw, offsets in blocks(batch.column("text"), BLOCK):
-                names, kinds, by_row = _tokens(raw, offsets)
-                total += model.states.expected(model.look_up(names, kinds)[0], by_row)
+            for codes, active in zip(batch.column("codes"), batch.column("active")):
+                table, gain = states.counts(np.frombuffer(codes.as_buffer(), np.uint16),
+                                            np.frombuffer(active.as_buffer(), np.int32))
+                total[:-1] += table
+                total[-1, 0] += gain
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(len(total))), *(pa.array(c) for c in total.T)],
             names=["row", *(f"s{i}" for i in range(STATES))])
     return expect
 
 
-def _round(texts: DataFrame, model: LanguageModel) -> None:
+def _round(codes: DataFrame, model: LanguageModel) -> float:
+    """Learn from all blocks of classes; returns their log likelihood before that."""
     columns = [f"s{i}" for i in range(STATES)]
-    found = (texts.select("text").mapInArrow(_expect(model), "row long, " + ", ".join(f"{c} double" for c in columns))
+    found = (codes.mapInArrow(_expect(model), "row long, " + ", ".join(f"{c} double" for c in columns))
              .groupBy("row").agg(*[F.sum(c).alias(c) for c in columns]).orderBy("row").toPandas())
-    if len(found):
-        model.states.learn(found[columns].to_numpy(np.float64))
+    if not len(found):
+        return 0.0
+    table = found[columns].to_numpy(np.float64)
+    model.states.learn(table[:-1])
+    return float(table[-1, 0])
 
 
 def fit_language_model(texts: DataFrame, counts: DataFrame) -> LanguageModel:
-    """Train on column text of ``texts``, whose :func:`word_counts` are ``counts``."""
+    """Train on column text of ``texts``, whose :func:`word_counts` are ``counts``.
+
+    Texts are written once as classes of two bytes a word, and every round goes over all
+    of them.  Training ends when a round finds the likelihood of a token raised by less
+    than GAIN, or after ROUNDS.
+    """
     model = LanguageModel(counts)
+    codes = materialize(texts.select("text").mapInArrow(_encode(model), "codes binary, active binary"))
+    before = -np.inf
     for _ in range(ROUNDS):
-        _round(texts, model)
+        now = _round(codes, model) / max(1, model.tokens)
+        if now - before < GAIN:
+            break
+        before = now
     return model
 
 

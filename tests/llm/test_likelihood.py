@@ -60,9 +60,17 @@ def test_states_beat_word_frequencies(spark):
 
 
 def test_every_round_learns_from_all_texts(spark, monkeypatch):
-    """Made-up texts, more than a sample would hold."""
-    seen, learn = [], likelihood._round
-    monkeypatch.setattr(likelihood, "_round", lambda texts, model: seen.append(texts.count()) or learn(texts, model))
+    """Made-up texts, more than a sample would hold; rounds end once they gain little."""
+    seen, gains, learn = [], [], likelihood._round
+
+    def watched(codes, model):
+        seen.append(codes.agg(F.sum(F.length("codes")) / 2).first()[0])
+        gains.append(learn(codes, model) / model.tokens)
+        return gains[-1] * model.tokens
+
+    monkeypatch.setattr(likelihood, "_round", watched)
     texts = spark.range(5000).select(F.concat(F.lit("text number "), "id").alias("text"))
     likelihood.fit_language_model(texts, likelihood.word_counts(texts))
-    assert seen == [5000] * likelihood.ROUNDS
+    assert set(seen) == {5000 * 4} and 2 <= len(seen) <= likelihood.ROUNDS
+    steps = np.diff(gains)
+    assert (steps[:-1] >= likelihood.GAIN).all() and (steps[-1] < likelihood.GAIN or len(seen) == likelihood.ROUNDS)
