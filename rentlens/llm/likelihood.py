@@ -28,7 +28,7 @@ CARRIED = 1 << 17
 ROUNDS, GAIN = 13, 0.001
 END = np.uint64(1)  # stands for the end of a text among word names
 #: Bytes of text that are handled together when texts are scored, and in training.
-BLOCK, TRAINING_BLOCK = 1 << 22, 1 << 24
+BLOCK, TRAINING_BLOCK = 1 << 22, 1 << 23
 
 
 def _tokens(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -91,10 +91,10 @@ class HiddenMarkovModel:
         """Natural log likelihood of each row, and with ``keep`` all state chances and scales."""
         total = np.zeros(int(active.max(initial=0)))
         alphas, scales = (np.empty((len(codes), STATES)), np.empty(len(codes))) if keep else (None, None)
-        a, at = np.broadcast_to(self.start, (len(total), STATES)), 0
+        a, at, ones = np.broadcast_to(self.start, (len(total), STATES)), 0, np.ones(STATES)
         for n in active.tolist():
-            a = (a[:n] @ self.move if at else a[:n]) * self.emit[codes[at: at + n]]
-            scale = a.sum(axis=1)
+            a = (a[:n] @ self.move if at else a[:n]) * self.emit.take(codes[at: at + n], axis=0)
+            scale = a @ ones  # faster than a sum over a short axis
             a /= scale[:, None]
             total[:n] += np.log(scale)
             if keep:
@@ -112,13 +112,14 @@ class HiddenMarkovModel:
 
     def counts(self, codes: np.ndarray, active: np.ndarray) -> tuple[np.ndarray, float]:
         """Expected starts, moves and emissions, below each other, and the log likelihood."""
+        codes = codes.astype(np.intp)  # once, not at every step
         total, alphas, scales = self._forward(codes, active, keep=True)
         moves, b, more, at = np.zeros((STATES, STATES)), np.ones((0, STATES)), 0, len(codes)
         for n in active[::-1].tolist():
             after, at = at, at - n
             now = np.ones((n, STATES))
             if more:
-                ahead = self.emit[codes[after: after + more]] * b
+                ahead = self.emit.take(codes[after: after + more], axis=0) * b
                 ahead /= scales[after: after + more, None]
                 moves += alphas[at: at + more].T @ ahead
                 now[:more] = ahead @ self.move.T
