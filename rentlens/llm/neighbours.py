@@ -14,8 +14,6 @@ Equal vectors are one node, which carries its smallest ids.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
