@@ -30,14 +30,19 @@ TEXTS_PER_LANGUAGE = 2000
 
 
 @lru_cache(maxsize=1)
-def _letters() -> np.ndarray:
-    """16-bit code of each code point: its lower-case letter or mark, or a blank."""
-    table = np.full(0x110000, BLANK, np.uint64)
-    for c in [*range(0xD800), *range(0xE000, 0x30000)]:
-        if (s := chr(c)).isalpha() or unicodedata.category(s)[0] == "M":
+def _letters() -> tuple[np.ndarray, np.ndarray]:
+    """16-bit code of each code point, and whether it is a letter.
+
+    Letters and marks have the code of their lower case, all others that of a blank.
+    """
+    table, letter = np.full(0x110000, BLANK, np.uint64), np.zeros(0x110000, bool)
+    for c in [*range(0xD800), *range(0xE000, 0x40000)]:  # no letters are assigned above
+        letter[c] = (s := chr(c)).isalpha()
+        if letter[c] or unicodedata.category(s)[0] == "M":
             low = s.lower()
-            table[c] = (ord(low) if len(low) == 1 else c) % 0xFFFF or 1
-    return table
+            code = (ord(low) if len(low) == 1 else c) % 0xFFFF
+            table[c] = 1 if code in (0, BLANK) else code
+    return table, letter
 
 
 def grams(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -48,8 +53,9 @@ def grams(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     """
     lead = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])[offsets]
     points = np.frombuffer(raw.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
-    codes = _letters()[points]
-    letters = np.concatenate([[0], np.cumsum(codes != BLANK)])[lead]
+    table, letter = _letters()
+    codes = table[points]
+    letters = np.concatenate([[0], np.cumsum(letter[points])])[lead]
     first = np.zeros(len(codes), bool)
     first[lead[:-1][lead[:-1] < len(codes)]] = True
     keep = codes != BLANK

@@ -35,11 +35,14 @@ def test_odd_texts(spark):
     """Rows made up for the test."""
     train = [("the cat and the dog " * 3, "en"), ("le chat et le chien " * 3, "fr"), (None, "en"), ("x", None)]
     model = fit_languages(spark.createDataFrame(train, "text string, lang string"))
-    texts = ["the dog", "le chien", None, "", "12 !?", "日本語", "the cat " * 20000]
+    texts = ["the dog", "le chien", None, "", "12 !?", "日本語", "the cat " * 20000,
+             "\u0301\u0302", "\U0002001e", "\U00030000"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.id: r for r in predict_languages(df, model).collect()}
     assert [got[i].lang_pred for i in range(5)] == ["en", "fr", "und", "und", "und"]
     assert got[5].lang_pred in ("en", "fr") and got[6].lang_pred == "en"
+    # Marks alone are no letters; letters beyond the first 65,536 code points are.
+    assert got[7].lang_pred == "und" != got[8].lang_pred and got[9].lang_pred != "und"
     assert all(0 <= r.score <= 1 for r in got.values()) and got[2].rejected
     empty = spark.createDataFrame([], "text string, lang string")
     assert fit_languages(empty) is None
