@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from rentlens.llm.fingerprints import SAMPLES, fingerprints, likeness
+from rentlens.llm.fingerprints import SAMPLES, fingerprint_pairs, fingerprints, likeness
 
 
 def test_agreement_follows_similarity(spark):
@@ -40,3 +40,15 @@ def test_odd_texts(spark):
     assert name[1] == name[2] == name[3] != name[4] == name[None]
     assert all(len(v) == 4 * SAMPLES for v in name.values())
     assert fingerprints(df.limit(0), ["k"]).count() == 0
+
+
+def test_pairs_equal_single_fingerprints(spark):
+    """Made-up texts that share words with equal and with other weights."""
+    r = random.Random(4)
+    text = lambda: " ".join(r.choice("abcdefghij") * r.randint(1, 3) for _ in range(r.randint(0, 30)))
+    rows = [(i, text(), text()) for i in range(200)] + [(200, None, "a"), (201, "", None), (1, "a b", "a b"), (1, "a b", "a b")]
+    df = spark.createDataFrame(rows, "k int, a string, b string")
+    pairs = fingerprint_pairs(df, ["k"], "a", "b").collect()
+    for column, name in (("a", "first"), ("b", "second")):
+        single = [tuple(x) for x in fingerprints(df, ["k"], column).collect()]
+        assert sorted(single) == sorted((p.k, p[name]) for p in pairs)
