@@ -298,12 +298,13 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_overlap: float
     with several texts counts for each.  Words are compared in lower case without marks.
     """
     bench = read_benchmark(benchmark)
+    doc = f"doc {docs.schema[id_col].dataType.simpleString()}"
     if not bench.ids:
-        return docs.sparkSession.createDataFrame([], "doc long, item_id long, cosine double, overlap double")
-    rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    rows = materialize(rows.mapInArrow(_number(bench), "doc long, terms binary"))
+        return docs.sparkSession.createDataFrame([], f"{doc}, item_id long, cosine double, overlap double")
+    rows = docs.select(F.col(f"`{id_col}`").alias("doc"), F.col(f"`{text_col}`").alias("text"))
+    rows = materialize(rows.mapInArrow(_number(bench), f"{doc}, terms binary"))
     fit_benchmark(rows, bench)
-    return rows.mapInArrow(_search(bench, least_overlap), "doc long, item_id long, cosine double, overlap double")
+    return rows.mapInArrow(_search(bench, least_overlap), f"{doc}, item_id long, cosine double, overlap double")
 
 
 def leak_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from rentlens.llm.arrays import LOWER, blocks, words
+from rentlens.llm.repeats import row_key
 from rentlens.session import materialize
 
 STATES, OWN_CLASS, ENDINGS = 8, 2000, 512
@@ -273,12 +274,11 @@ def text_likelihoods(docs: DataFrame, training: DataFrame, id_col: str = "doc_id
     training = training.select(F.col(text_col).alias("text"))
     counts = materialize(word_counts(training))
     model = fit_language_model(training, counts)
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(
-        F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(id_col).cast("long"), F.lit(0)).alias("id"),
-        F.crc32(text.cast("binary")).alias("check"), text.alias("text"))
+    row_id, text = F.col(f"`{id_col}`"), F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
+    rows = docs.select(row_id.alias("doc"), *row_key(row_id, text), text.alias("text"))
+    kind = rows.schema["doc"].dataType.simpleString()
     scored = materialize(rows.mapInArrow(
-        _score(model), "doc long, id long, check long, n_tokens long, near long, weight double, states double, "
+        _score(model), f"doc {kind}, id long, check long, n_tokens long, near long, weight double, states double, "
                        "words array<long>, times array<long>"))
     # Rows that share id and check are copies: one of them looks up its words for all.
     far = (scored.groupBy("id", "check").agg(F.first("words").alias("words"), F.first("times").alias("times"))

@@ -21,11 +21,10 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.window import Window
 
 from rentlens.llm.arrays import blocks, pair_names, words
 from rentlens.llm.components import components
-from rentlens.llm.repeats import keyed, packed, unpacked
+from rentlens.llm.repeats import keyed, packed, row_key, unpacked
 from rentlens.session import materialize
 
 BINS, ROWS = 128, 4  # 32 bands; a pair at 0.8 shares none with probability 5e-8
@@ -88,9 +87,9 @@ def _sign(size: int):
                 marks.append((values & np.uint64(255)).astype(np.uint8).tobytes())
                 bands.append(band.view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), batch.column("check"), pa.array(n, pa.int64()), pa.array(sets, pa.binary()),
-                 pa.array(marks, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                names=["doc", "check", "n", "set", "mark", "bands"])
+                [*(batch.column(c) for c in ("doc", "id", "check")), pa.array(n, pa.int64()),
+                 pa.array(sets, pa.binary()), pa.array(marks, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+                names=["doc", "id", "check", "n", "set", "mark", "bands"])
     return sign
 
 
@@ -222,21 +221,22 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups of documents linked by a shingle similarity of ``percent`` or more.
 
-    Words are split at ASCII white space, with A-Z in lower case.  Returns (doc,
-    check, n_shingles, component_id, kept, group) per row: doc is its id, check a
-    checksum of its text, component_id the smallest id reachable over links, kept
-    whether that is its own, and group a name of the component.  Texts of fewer than
+    Words are split at ASCII white space, with A-Z in lower case.  Returns (doc, id,
+    check, n_shingles, component_id, kept, group) per row: doc is its id, of any type
+    that has an order; id and check are its :func:`row_key`; component_id is the smallest
+    doc reachable over links, kept whether that is its own, and group a name of the
+    component.  Texts of fewer than
     ``size`` words are one shingle; null, empty and blank texts have none and link with
     nothing.  Repeated rows link with each other; rows without an id never name a
     component that has another id, and are kept where none has.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    check = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
-    signed = materialize(texts.select("doc", check.alias("check"), "text").mapInArrow(
-        _sign(size), "doc long, check long, n long, set binary, mark binary, bands array<long>"))
+    texts = docs.select(F.col(f"`{id_col}`").alias("doc"), F.col(f"`{text_col}`").alias("text"))
+    kind = texts.schema["doc"].dataType.simpleString()
+    signed = materialize(texts.select("doc", *row_key(F.col("doc"), F.col("text")), "text").mapInArrow(
+        _sign(size), f"doc {kind}, id long, check long, n long, set binary, mark binary, bands array<long>"))
     sets = signed.where("set is not null").groupBy("set").agg(
         F.min("doc").alias("least"), F.first("mark").alias("mark"), F.first("bands").alias("bands"),
-        F.min(F.struct(F.coalesce("doc", F.lit(0)).alias("id"), "check")).alias("at"))
+        F.min(F.struct("id", "check")).alias("at"))
     sets = materialize(sets)
 
     members = sets.select("set", F.explode("bands").alias("band"))
@@ -262,10 +262,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
     grouped = sets.select("set", "least").join(roots.withColumnRenamed("node", "set"), "set", "left")
     grouped = grouped.withColumn("root", F.coalesce("root", "set"))
     ids = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
-    found = signed.select("doc", "check", "n", "set").join(
+    found = signed.select("doc", "id", "check", "n", "set").join(
         grouped.join(ids, "root").select("set", "root", "component_id"), "set", "left")
     component = F.when(F.col("set").isNull(), F.col("doc")).otherwise(F.col("component_id"))
-    return found.select("doc", "check", F.col("n").alias("n_shingles"), component.alias("component_id"),
+    return found.select("doc", "id", "check", F.col("n").alias("n_shingles"), component.alias("component_id"),
                         F.col("doc").eqNullSafe(component).alias("kept"), F.col("root").alias("group"))
 
 
@@ -273,21 +273,17 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` without all but one document of each group.
 
-    The smallest id stays; copies of one row count as several documents.  Texts without
-    words belong to no group and all stay.
+    The smallest id stays; of rows that share it and their text, any one does.  Texts
+    without words belong to no group and all stay.
     """
-    marks = near_duplicates(docs, size, percent, id_col, text_col).select(
-        "group", F.coalesce("doc", F.lit(0)).alias("_id"), F.col("check").alias("_check"), F.col("doc").isNull().alias("no_id"))
-    first = marks.where("group is not null").groupBy("group").agg(
-        F.min(F.struct("no_id", "_id", "_check")).alias("at")).select("at._id", "at._check", F.lit(True).alias("_grouped"))
-    alone = marks.where("group is null").select("_id", "_check", F.lit(False).alias("_grouped")).distinct()
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.withColumn("_id", F.coalesce(F.col(id_col).cast("long"), F.lit(0))).withColumn(
-        "_check", F.crc32(text.cast("binary")))
-    # The join has brought copies of a row together already.
-    order = Window.partitionBy("_id", "_check").orderBy("_id", "_check")
-    rows = rows.join(first.union(alone), ["_id", "_check"]).withColumn("_copy", F.row_number().over(order))
-    return rows.where("_copy = 1 or not _grouped").select(*[F.col(f"`{c}`") for c in docs.columns])
+    first = near_duplicates(docs, size, percent, id_col, text_col).where("group is not null").groupBy("group").agg(
+        F.min(F.struct(F.col("doc").isNull(), "doc", "id", "check")).alias("at")).select("at.id", "at.check")
+    text = F.col(f"`{text_col}`")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    has_words = F.coalesce(text.rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    chosen = (docs.where(has_words).select(*row_key(F.col(f"`{id_col}`"), text), row)
+              .join(first, ["id", "check"]).groupBy("id", "check").agg(F.first("row").alias("row")))
+    return chosen.select("row.*").union(docs.where(~has_words))
 
 
 def near_duplicate_report(docs: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from rentlens.llm.arrays import (
     BYTE_NAMES, blocks, pair_names, sliding_min, window_names, words,
@@ -103,12 +103,19 @@ def _emit_runs(items_of: Items, length: int, seed: int, only_names: bool):
     return emit
 
 
+def row_key(row_id: Column, text: Column) -> list[Column]:
+    """Columns id and check, 128 bits that rows share only if id and text are the same.
+
+    Ids may be missing or of any type.
+    """
+    text = F.coalesce(text.cast("string"), F.lit(""))
+    return [F.xxhash64(row_id, text).alias("id"), F.xxhash64(F.lit(1), text, row_id).alias("check")]
+
+
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Rows under the key (id, check); rows that share both have the same text."""
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    return docs.select(
-        F.coalesce(F.col(id_col).cast("long"), F.lit(0)).alias("id"),
-        F.crc32(text.cast("binary")).alias("check"), text.alias("text"))
+    """Rows as (id, check, text), under the key of :func:`row_key`."""
+    text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
+    return docs.select(*row_key(F.col(f"`{id_col}`"), text), text.alias("text"))
 
 
 def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,10 +267,7 @@ def with_spans(docs: DataFrame, items_of: Items, length: int, seed: int,
     key = keyed(docs, id_col, text_col)
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col])
     rows = docs.select(others.alias("row"), F.col(f"`{text_col}`").cast("string").alias("text"))
-    text = F.coalesce("text", F.lit(""))
-    rows = rows.select(
-        F.coalesce(F.col("row").getField(id_col).cast("long"), F.lit(0)).alias("id"),
-        F.crc32(text.cast("binary")).alias("check"), "row", "text")
+    rows = rows.select(*row_key(F.col("row").getField(id_col), F.col("text")), "row", "text")
     schema = T.StructType([*rows.schema.fields[:3], T.StructField("text", T.BinaryType())])
     spans = repeated_spans(key, items_of, length, seed)
     return rows.mapInArrow(packed, schema).join(spans, ["id", "check"], "left").select("row", "text", "spans")

@@ -30,7 +30,14 @@ def test_leaks_take_no_clean_document_along(spark, scratch_dir):
     """Made-up texts whose ids are missing or repeated."""
     item = " ".join(f"question{i}" for i in range(20))
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
-    rows = [(None, item), (None, "clean without id"), (7, f"see {item}"), (7, "clean with the same id"), (8, None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    rows = [(None, item, 1), (None, "clean without id", 2), (7, f"see {item}", 3), (7, "clean with the same id", 4),
+            (8, None, 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, mark int")
     left = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch_dir)
     assert {tuple(r) for r in left.collect()} == {rows[1], rows[3], rows[4]}
+
+
+def test_tokens_replace_columns_of_their_name(spark):
+    docs = spark.createDataFrame([(1, "some text", "x", 0)], "doc_id long, text string, ids string, n_tokens int")
+    row = corpus_pipeline.tokenize(spark, docs, "").first()
+    assert sorted(row.asDict()) == ["doc_id", "ids", "n_tokens", "text"] and row.n_tokens == len(row.ids) > 0

@@ -1,12 +1,13 @@
 """Near-duplicate groups against every pair compared in full."""
 
 import random
+import zlib
 
 import pytest
 
 from rentlens.llm import near_duplicates as near_duplicates_module
 from rentlens.llm.components import components
-from rentlens.llm.near_duplicates import near_duplicates
+from rentlens.llm.near_duplicates import drop_near_duplicates, near_duplicates
 
 
 def made_up_copies() -> list[str | None]:
@@ -57,3 +58,24 @@ def test_long_chain_is_one_component(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def same_checksum() -> tuple[str, str]:
+    """Two different made-up texts of many words whose crc32 is the same."""
+    seen, r = {}, random.Random(5)
+    while True:
+        text = " ".join(str(r.getrandbits(30)) for _ in range(8))
+        if (old := seen.setdefault(zlib.crc32(text.encode()), text)) != text:
+            return old, text
+
+
+def test_dropping_keeps_columns_and_other_texts(spark):
+    """Rows without an id whose checksums agree, text ids, and columns named like inner ones."""
+    a, b = same_checksum()
+    rows = [(None, a, 1, 2, "x"), (None, a, 1, 2, "x"), (None, b, 3, 4, "y"), (None, None, 5, 6, "z"),
+            (None, None, 5, 6, "z"), ("a-1", "one two three four five six", 7, 8, "v"),
+            ("a-2", "one two three four five six", 9, 10, "w")]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, _id int, check int, id string")
+    left = drop_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted(map(str, map(tuple, left.collect()))) == sorted(map(str, rows[1:6]))
