@@ -42,15 +42,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, word for word or reworded."""
     # Ids may be missing or repeated, so a row is known by its id and text together.
-    marked = docs.withColumn("mark", F.xxhash64("doc_id", "text"))
+    marked = docs.select(F.xxhash64("doc_id", "text").alias("mark"), "text", F.struct("*").alias("row"))
     leaks = benchmark_leaks(marked, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), id_col="mark")
     leaks = leaks.select(F.col("doc").alias("mark")).distinct()
-    return marked.join(leaks, "mark", "left_anti").select(docs.columns)
+    return marked.join(leaks, "mark", "left_anti").select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as SentencePiece ids, with the text that these decode to."""
-    return encode_pieces(docs).select("row.*", "n_tokens", "ids", F.col("decoded").alias("text"))
+    """Documents as SentencePiece ids, with the text that these decode to.
+
+    Columns n_tokens and ids of the documents themselves give way to the new ones.
+    """
+    return encode_pieces(docs.drop("n_tokens", "ids")).select("row.*", "n_tokens", "ids", F.col("decoded").alias("text"))
 
 
 STAGES = [
@@ -63,14 +66,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the table documents; only the last result stays on disk."""
-    folder = f"{work_root(spark)}/corpus-{uuid.uuid4().hex}"
-    docs, before = spark.read.parquet(f"{tables_dir}/documents.parquet"), None
-    for name, stage in STAGES:
-        path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
-        stage(spark, docs, tables_dir).write.parquet(path.toString())
-        docs = spark.read.parquet(path.toString())
-        if before is not None:
-            before.getFileSystem(spark._jsc.hadoopConfiguration()).delete(before, True)
-        before = path
+    """Apply all stages to the table documents; only the last result stays on disk.
+
+    Checkpoints of a stage go into a folder of its own, which is deleted once its result
+    is written.
+    """
+    root, before = work_root(spark), None
+    folder = f"{root}/corpus-{uuid.uuid4().hex}"
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    try:
+        for name, stage in STAGES:
+            spark.sparkContext.setCheckpointDir(f"{folder}/{name}-checkpoints")
+            stage(spark, docs, tables_dir).write.parquet(f"{folder}/{name}")
+            docs = spark.read.parquet(f"{folder}/{name}")
+            for done in filter(None, (before, f"{name}-checkpoints")):
+                path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{done}")
+                path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            before = name
+    finally:
+        spark.sparkContext.setCheckpointDir(root)
     return docs
