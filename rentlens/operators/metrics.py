@@ -8,6 +8,7 @@ and per-bucket offsets), so no step ever funnels all scores through one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -131,7 +132,8 @@ def running_totals_desc(counts: DataFrame, order_col: str, sum_cols: Sequence[st
         .alias("q")
     ).first()["q"]
     # An empty table has no cut points; a bucketizer needs one all the same.
-    splits = [float("-inf")] + sorted(set(float(x) for x in (cuts or [0.0]))) + [float("inf")]
+    finite = {float(x) for x in (cuts or []) if math.isfinite(x)} or {0.0}
+    splits = [float("-inf")] + sorted(finite) + [float("inf")]
     bucketed = Bucketizer(
         splits=splits, inputCol=order_col, outputCol="_bucket", handleInvalid="keep"
     ).transform(counts)

@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rentlens.operators.metrics import running_totals_desc
+from rentlens.session import materialize
+
 
 def _type_name(dtype: T.DataType) -> str:
     name = dtype.simpleString()
@@ -49,35 +52,45 @@ def numeric_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max of each column.
 
     Quartiles interpolate linearly between the sorted values around
-    p * (n - 1); all statistics are null for a column with no values.
+    p * (n - 1); all statistics are null for a column with no values.  NaN counts
+    as the largest value.  Values are counted first and then ranked by a running
+    sum over ranges of values, so no task holds all values of a column.
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"),
-            F.stddev_samp(x).alias(f"s{i}"), F.min(x).alias(f"lo{i}"),
-            F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"), F.max(x).alias(f"hi{i}"),
-        ]
-    wide = df.agg(*aggs)
+    pairs = F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns
+    ]))
+    counts = materialize(df.select(pairs).where("value is not null").groupBy("column", "value").agg(
+        F.count(F.lit(1)).alias("n")
+    ))
+    totals = counts.groupBy("column").agg(
+        F.sum("n").alias("count"), (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean"),
+        F.min("value").alias("min"), F.max("value").alias("max"),
+    )
+    ranked = running_totals_desc(counts, "value", ["n"], by=["column"]).join(F.broadcast(totals), "column")
+    below = F.col("count") - F.col("cum_n")
+
+    def value_at(place: Column) -> Column:
+        return F.max(F.when((below <= place) & (place < below + F.col("n")), F.col("value")))
+
+    quartiles = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+    places = {q: p * (F.col("count") - 1) for q, p in quartiles.items()}
+    squares = F.sum(F.col("n") * F.pow(F.col("value") - F.col("mean"), 2.0))
+    stats = ranked.groupBy("column", "count", "mean", "min", "max").agg(
+        squares.alias("squares"),
+        *[value_at(F.floor(h)).alias(f"{q}_low") for q, h in places.items()],
+        *[value_at(F.ceil(h)).alias(f"{q}_high") for q, h in places.items()],
+    )
 
-    def nan_null(c: Column) -> Column:
-        return F.when(~F.isnan(c), c)
-
-    return wide.select(F.inline(F.array(*[
-        F.struct(
-            F.lit(c).alias("column"),
-            F.col(f"n{i}").alias("count"),
-            F.col(f"m{i}").alias("mean"),
-            nan_null(F.col(f"s{i}")).alias("std"),
-            F.col(f"lo{i}").alias("min"),
-            F.col(f"q{i}")[0].alias("q25"),
-            F.col(f"q{i}")[1].alias("q50"),
-            F.col(f"q{i}")[2].alias("q75"),
-            F.col(f"hi{i}").alias("max"),
-        )
-        for i, c in enumerate(columns)
-    ])))
+    def between(q: str) -> Column:
+        low, high, part = F.col(f"{q}_low"), F.col(f"{q}_high"), places[q] - F.floor(places[q])
+        return F.when(low == high, low).otherwise((1 - part) * low + part * high).alias(q)
+
+    std = F.sqrt(F.col("squares") / F.nullif(F.col("count") - 1, F.lit(0)))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    return names.join(stats, "column", "left").select(
+        "column", F.coalesce("count", F.lit(0).cast("long")).alias("count"), "mean",
+        F.when(~F.isnan(std), std).alias("std"), "min", *[between(q) for q in quartiles], "max",
+    )
 
 
 def _long(df: DataFrame, columns: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:

@@ -3,7 +3,9 @@
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from rentlens.operators.profiling import numeric_profile
 from rentlens.plans import ledger as ledger_plans
 from rentlens.plans import modelling as modelling_plans
 from rentlens.plans import profiling as plans
@@ -79,3 +81,21 @@ def test_top_pairs_are_ordered(spark):
                                            p["feature_a"], p["feature_b"]))
     assert [(t["feature_a"], t["feature_b"]) for t in top] == [
         (p["feature_a"], p["feature_b"]) for p in ordered[:10]]
+
+
+def test_numeric_profile_equals_exact_percentiles(spark):
+    """Made-up columns: many distinct values, ties, one value, none, NaN and infinities."""
+    r = np.random.default_rng(6)
+    nan, inf = float("nan"), float("inf")
+    rows = [(float(x), int(x) % 5 if i % 3 else None, 7.5 if i == 4 else None, None, [1.0, nan, 2.0, -inf, inf][i % 5])
+            for i, x in enumerate(r.lognormal(3, 2, 3001))]
+    df = spark.createDataFrame(rows, "many double, ties int, one double, none double, odd double")
+    got = {x["column"]: x for x in numeric_profile(df, df.columns).collect()}
+    want = df.agg(*[F.percentile(c, [0.25, 0.5, 0.75]).alias(c) for c in df.columns]).first()
+    for c in df.columns:
+        quartiles = [got[c][q] for q in ("q25", "q50", "q75")]
+        assert quartiles == pytest.approx(want[c] or [None] * 3, nan_ok=True)
+    assert got["many"]["std"] == pytest.approx(np.std([x[0] for x in rows], ddof=1))
+    assert tuple(got["one"]) == ("one", 1, 7.5, None, 7.5, 7.5, 7.5, 7.5, 7.5)
+    assert tuple(got["none"]) == ("none", 0, *[None] * 7)
+    assert numeric_profile(df.limit(0), ["many"]).first()["count"] == 0
