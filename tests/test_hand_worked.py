@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentlens.functions import codes as C
+from rentlens.functions.dates import close_open_interval
 from rentlens.operators import household as H
 from rentlens.operators import ledger as L
 from rentlens.schemas import TABLE_SCHEMAS
@@ -156,3 +157,22 @@ def test_disability_recoding(spark):
     got = df.select(C.disability_status(F.col("d"), F.col("a")).alias("s"),
                     C.disability_flag(F.col("d"), F.col("a")).alias("f")).collect()
     assert [(r["s"], r["f"]) for r in got] == [("Y", 1), ("N", 0), ("ND", 1), ("ND", 0), ("0", 0)]
+
+
+def test_excluded_keys_take_missing_ones_along(spark):
+    df = spark.createDataFrame([(1,), (2,), (None,), (2,), (3,)], "person_ref int")
+    left = lambda keys: [r.person_ref for r in H.exclude_keys(df, "person_ref", keys).collect()]
+    assert left([2, 9]) == [1, 3]
+    assert left([]) == [1, 2, None, 2, 3]
+
+
+def test_open_interval_closes_on_a_given_day(spark):
+    df = spark.createDataFrame([(D(2015, 1, 1),), (None,)], "end date")
+    closed = lambda day: [r[0] for r in df.select(close_open_interval(F.col("end"), day)).collect()]
+    assert closed(D(2018, 5, 1)) == closed("2018-05-01") == [D(2015, 1, 1), D(2018, 5, 1)]
+    assert closed(None) == [D(2015, 1, 1), None]
+
+
+def test_disclosure_flag_keeps_the_token_only(spark):
+    df = spark.createDataFrame([("ND",), ("BRIT",), ("",)], "code string")
+    assert [r[0] for r in df.select(C.disclosure_flag(F.col("code"))).collect()] == ["ND", "D", "D"]
