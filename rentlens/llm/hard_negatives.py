@@ -46,9 +46,10 @@ def _nearest(half: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 class _MultiIndex:
-    """Rows of one block, ordered by cell."""
+    """Rows of one block, ordered by cell; ``anchors`` are those that will be searched for."""
 
-    def __init__(self, ids: np.ndarray, labels: np.ndarray, rows: np.ndarray, books: list[np.ndarray]):
+    def __init__(self, ids: np.ndarray, labels: np.ndarray, rows: np.ndarray, books: list[np.ndarray],
+                 anchors: np.ndarray | None = None):
         self.cut = books[0].shape[1]
         self.books, words, self.radii = books, [], []
         for half, book in zip((rows[:, :self.cut], rows[:, self.cut:]), books):
@@ -62,7 +63,7 @@ class _MultiIndex:
         self.ids, self.labels = ids[order], labels[order]
         self.starts = np.searchsorted(cell[order], np.arange(len(books[0]) * len(books[1]) + 1)).tolist()
         # Sums of integers are exact in floats as long as the longest vector's square fits.
-        top = (rows.astype(np.float64) ** 2).sum(1).max(initial=0)
+        top = max((v ** 2).sum(1).max(initial=0) for v in (rows, rows[:0] if anchors is None else anchors))
         self.type = np.float32 if top < 2**24 else np.float64 if top < 2**53 else np.int64
         self.rows = rows[order].astype(self.type)
 
@@ -123,8 +124,9 @@ def _positives(books: list[np.ndarray], k: int):
     def find(rows: pa.Table, anchors: pa.Table) -> pa.Table:
         out = []
         if rows.num_rows and anchors.num_rows:
-            index = _MultiIndex(rows["id"].to_numpy(), rows["label"].to_numpy(), matrix(rows["v"]), books)
-            for name, label, v in zip(anchors["id"].to_pylist(), anchors["label"].to_pylist(), matrix(anchors["v"])):
+            sought = matrix(anchors["v"])
+            index = _MultiIndex(rows["id"].to_numpy(), rows["label"].to_numpy(), matrix(rows["v"]), books, sought)
+            for name, label, v in zip(anchors["id"].to_pylist(), anchors["label"].to_pylist(), sought):
                 at, scores = index.search(
                     v, lambda labels, ids, _: (labels == label) & (ids != name),
                     lambda _, s, bound: len(s) >= k and np.partition(s, len(s) - k)[len(s) - k] > bound)
@@ -139,9 +141,10 @@ def _negatives(books: list[np.ndarray], k: int, low: int, high: int):
     def find(rows: pa.Table, anchors: pa.Table) -> pa.Table:
         out = []
         if rows.num_rows and anchors.num_rows:
-            index = _MultiIndex(rows["id"].to_numpy(), rows["label"].to_numpy(), matrix(rows["v"]), books)
+            sought = matrix(anchors["v"])
+            index = _MultiIndex(rows["id"].to_numpy(), rows["label"].to_numpy(), matrix(rows["v"]), books, sought)
             for name, label, v, pairs in zip(anchors["id"].to_pylist(), anchors["label"].to_pylist(),
-                                             matrix(anchors["v"]), anchors["positives"].to_pylist()):
+                                             sought, anchors["positives"].to_pylist()):
                 # Whole scores between low and high percent of the positive's.
                 spans = {p["positive_score"]: (-(-low * p["positive_score"] // 100), high * p["positive_score"] // 100)
                          for p in pairs}
@@ -202,8 +205,9 @@ def mine_hard_negatives(
     books = [_codebook(half) if len(half) else np.zeros((1, half.shape[1])) for half in (sample[:, :cut], sample[:, cut:])]
 
     blocks, groups = -(-n // BLOCK) or 1, -(-queries // GROUP) or 1
+    # Both sides need keys of one type, or equal keys are dealt to different tasks.
     deal = lambda df, own, count, other, many: df.select(
-        "*", F.pmod(F.xxhash64("id"), F.lit(count)).alias(own),
+        "*", F.pmod(F.xxhash64("id"), F.lit(count)).cast("int").alias(own),
         F.explode(F.sequence(F.lit(0), F.lit(many - 1))).alias(other)).groupBy("block", "group")
     dealt = lambda: deal(rows.select("id", "label", "v"), "block", blocks, "group", groups)
     anchors = rows.where("is_anchor").select("id", "label", "v")

@@ -58,6 +58,27 @@ def test_matches_brute_force(spark, monkeypatch, scale, block):
     assert set(got) == brute(rows)
 
 
+def test_blocks_in_many_tasks(spark, monkeypatch):
+    """Anchors find all blocks where groups lie in tasks of their own, and scores stay exact.
+
+    The vectors are made up: two anchors are far longer than the rows of other blocks.
+    """
+    monkeypatch.setattr(hard_negatives, "BLOCK", 60)
+    monkeypatch.setattr(hard_negatives, "GROUP", 20)
+    rows = made_up_vectors(0.3)
+    for i in (100, 205):
+        rows[i] = (i, [9973.0 * x for x in rows[i][1]], rows[i][2])
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        got = {tuple(r) for r in mine_hard_negatives(df, F.expr("vec_id % 5 = 0")).collect()}
+    finally:
+        spark.conf.set(setting, before)
+    assert got == brute(rows)
+
+
 def test_search_ends_early():
     """Anchors in a tight cluster settle without a visit to the far cells."""
     r = np.random.default_rng(1)
