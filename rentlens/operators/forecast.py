@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlens.operators.ledger import monthly_arrears_status
 from rentlens.operators.metrics import running_totals_desc
 from rentlens.session import materialize
 
@@ -44,20 +43,30 @@ def started_before(tables: dict[str, DataFrame], cutoff: dt.date) -> dict[str, D
 def known_monthly_status(ledger: DataFrame, cutoffs: Sequence[dt.date]) -> DataFrame:
     """Monthly arrears status as known at each cutoff, with a leading ``cutoff`` column.
 
-    The ledger is read once: one aggregation keeps, for each period and cutoff, the last
-    posting made before that cutoff.  Re-delivered postings change nothing.
+    The ledger is read once.  Of the postings for a period, the last one before each cutoff
+    counts, so only the last between two cutoffs is kept; a month's few postings then meet
+    in one row, from which its status at every cutoff follows.  Re-delivered postings change
+    nothing.
     """
-    posting = F.struct("posted_at", "entry_id", "tenancy_type", "arrears_amount")
-    known = [F.max(F.when((F.col("posted_at") < F.lit(c).cast("timestamp_ntz")) & (F.col("period_start") < F.lit(c)),
-                          posting)).alias(f"at_{i}") for i, c in enumerate(cutoffs)]
-    kept = F.array(*[F.struct(F.lit(c).alias("cutoff"), F.col(f"at_{i}").alias("k")) for i, c in enumerate(cutoffs)])
-    effective = (
-        ledger.where(F.col("arrears_amount").isNotNull() & (F.col("period_start") < F.lit(max(cutoffs))))
-        .groupBy("tenancy_ref", "period_start").agg(*known)
-        .select("tenancy_ref", "period_start", F.inline(kept))
-        .where("k is not null")
-        .select("cutoff", "tenancy_ref", "period_start", "k.tenancy_type", "k.arrears_amount"))
-    return monthly_arrears_status(effective, ("cutoff", "tenancy_ref"))
+    cutoffs = sorted(cutoffs)
+    # The first cutoff at which a posting counts.
+    since = F.coalesce(*[
+        F.when((F.col("posted_at") < F.lit(c).cast("timestamp_ntz")) & (F.col("period_start") < F.lit(c)), F.lit(i))
+        for i, c in enumerate(cutoffs)])
+    months = (
+        ledger.where(F.col("arrears_amount").isNotNull())
+        .withColumn("since", since).where("since is not null")
+        .groupBy("tenancy_ref", "period_start", "since")
+        .agg(F.max(F.struct("posted_at", "entry_id", "tenancy_type", "arrears_amount")).alias("k"))
+        .groupBy("tenancy_ref", F.trunc("period_start", "month").alias("month"))
+        .agg(F.collect_list(F.struct("period_start", "k", "since")).alias("postings")))
+    at = F.explode(F.array(*[F.struct(F.lit(c).alias("cutoff"), F.lit(i).alias("i")) for i, c in enumerate(cutoffs)]))
+    known = months.select("tenancy_ref", "month", "postings", at.alias("at")).select(
+        "at.cutoff", "tenancy_ref", "month", F.filter("postings", lambda p: p["since"] <= F.col("at.i")).alias("known"))
+    return known.where(F.size("known") > 0).withColumn("last", F.array_max("known")["k"]).select(
+        "cutoff", "tenancy_ref", "month", "last.tenancy_type", F.col("last.arrears_amount").alias("last_balance"),
+        (F.col("last.arrears_amount") > 0).cast("int").alias("in_arrears"),
+        F.size(F.array_distinct("known.period_start")).cast("long").alias("periods"))
 
 
 def with_priority(scored: DataFrame, score: str = "probability", key: str = "tenancy_ref") -> DataFrame:
