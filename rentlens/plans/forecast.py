@@ -43,7 +43,11 @@ KEYS = ("cutoff", "tenancy_ref")
 
 
 def known_features(tables: dict[str, DataFrame], status: DataFrame, cutoffs: Sequence[dt.date]) -> DataFrame:
-    """Predictors of every tenancy with a status in the month before each cutoff."""
+    """Predictors of every tenancy with a status in the month before each cutoff.
+
+    Each cutoff is computed on its own, two at a time, so that the driver never holds the
+    broadcast tables of all of them at once.
+    """
     current = status.where(F.col("month") == F.add_months("cutoff", -1)).select(*KEYS)
     summaries = materialize(L.tenancy_arrears_summary(status, keys=KEYS).join(current, list(KEYS)))
 
@@ -52,9 +56,10 @@ def known_features(tables: dict[str, DataFrame], status: DataFrame, cutoffs: Seq
         # Tenancies with postings but no tenancy row yet are forecast too.
         known["tenancies"] = summary.select("tenancy_ref").join(known["tenancies"], "tenancy_ref", "left")
         table = modelling_table(known, summary).withColumnRenamed("last_arrears_status", "last_known_status")
-        return recode_model_table(table, ["current_tenancy"]).withColumn("cutoff", F.lit(cutoff))
+        return materialize(recode_model_table(table, ["current_tenancy"])).withColumn("cutoff", F.lit(cutoff))
 
-    return reduce(DataFrame.unionByName, map(at, cutoffs))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        return reduce(DataFrame.unionByName, pool.map(at, cutoffs))
 
 
 def forecasts(spark: SparkSession, base_dir: str, cutoffs: Sequence[dt.date], horizon: int = HORIZON,
@@ -71,7 +76,7 @@ def forecasts(spark: SparkSession, base_dir: str, cutoffs: Sequence[dt.date], ho
     earlier = {c: [ops.add_months(c, -horizon - 1 - SPACING * i) for i in range(EARLIER)] for c in cutoffs}
     every = sorted({*cutoffs, *(e for some in earlier.values() for e in some)})
     status = materialize(ops.known_monthly_status(ledger(spark, base_dir), every))
-    features = materialize(known_features(load_tables(spark, base_dir, MODEL_TABLES), status, every))
+    features = known_features(load_tables(spark, base_dir, MODEL_TABLES), status, every)
     outcome = lambda df, name: df.select(
         "tenancy_ref", F.add_months("month", -horizon).alias("cutoff"), F.col("in_arrears").alias(name))
     path = model_path or model_dir(spark, "forecast")
