@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from rentlens.operators import forecast as ops
 from rentlens.plans import forecast as plans
+from rentlens.plans.ledger import ledger
+from rentlens.plans.modelling import MODEL_TABLES
+from rentlens.sources import load_tables
 from tests.conftest import data_dir
 
 D = dt.date
@@ -31,6 +34,15 @@ def test_status_as_known_on_each_date(spark):
         (D(2018, 4, 1), D(2018, 1, 1), -5.0, 0, 1), (D(2018, 4, 1), D(2018, 2, 1), 20.0, 1, 1)]
 
 
+def test_more_cutoffs_make_no_wider_rows(spark):
+    """Postings are sorted and shuffled once, however many cutoffs ask for them."""
+    def sorted_columns(months: int) -> int:
+        status = ops.known_monthly_status(
+            spark.createDataFrame([], POSTINGS), [ops.add_months(D(2018, 1, 1), m) for m in range(months)])
+        return status._jdf.queryExecution().optimizedPlan().toString().count("max(")
+    assert sorted_columns(12) == sorted_columns(2)
+
+
 def test_rows_that_start_later_are_unknown(spark):
     spells = spark.createDataFrame(
         [(1, None, None), (2, D(2018, 1, 1), D(2020, 1, 1)), (3, D(2019, 1, 1), None), (4, None, D(2019, 2, 1))],
@@ -52,10 +64,10 @@ def test_later_postings_never_change_a_probability(spark, scratch_dir):
     for name in os.listdir(base):
         if name != "rent_ledger.parquet":
             os.symlink(os.path.join(base, name), os.path.join(scratch_dir, name))
-    ledger = spark.read.parquet(f"{base}/rent_ledger.parquet")
+    postings = spark.read.parquet(f"{base}/rent_ledger.parquet")
     late = (F.col("posted_at") >= F.lit(cutoff).cast("timestamp_ntz")) | (F.col("period_start") >= F.lit(cutoff))
     turned = F.when(F.col("arrears_amount") > 0, -1.0).when(F.col("arrears_amount") <= 0, 1.0)
-    ledger.withColumn("arrears_amount", F.when(late, turned).otherwise(F.col("arrears_amount"))).repartition(3).write.parquet(f"{scratch_dir}/rent_ledger.parquet")
+    postings.withColumn("arrears_amount", F.when(late, turned).otherwise(F.col("arrears_amount"))).repartition(3).write.parquet(f"{scratch_dir}/rent_ledger.parquet")
     out = f"{scratch_dir}/out"
     before = {r.tenancy_ref: r for r in plans.arrears_forecast(spark, base, output_path=out).collect()}
     after = {r.tenancy_ref: r for r in plans.arrears_forecast(spark, scratch_dir).collect()}
@@ -68,6 +80,15 @@ def test_later_postings_never_change_a_probability(spark, scratch_dir):
     assert json.loads(spark.read.text(f"{out}/metrics").first()[0])["auc"] > 0.5
 
 
+def test_each_cutoff_is_computed_alone(spark):
+    """No single plan joins the tables of all cutoffs, as each join may hold a broadcast table."""
+    base, cutoffs = data_dir("odd"), [D(2018, 7, 1), D(2019, 1, 1)]
+    status = ops.known_monthly_status(ledger(spark, base), cutoffs)
+    features = plans.known_features(load_tables(spark, base, MODEL_TABLES), status, cutoffs)
+    assert "Join" not in features._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.cutoff for r in features.select("cutoff").distinct().collect()} == set(cutoffs)
+
+
 def test_backtest_and_groups_agree(spark):
     """One cutoff with a past to learn from, and one before the ledger begins."""
     board = {r.cutoff: r for r in plans.forecast_backtest(
