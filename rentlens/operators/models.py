@@ -216,8 +216,9 @@ def make_classifier(name: str, seed: int = SEED, **overrides):
         params.update(overrides)
         return GBTClassifier(featuresCol=FEATURES, labelCol=LABEL, **params)
     if name == "random_forest":
+        # Deep trees: rows remember their node, or each level walks down from the root again.
         params = dict(numTrees=100, featureSubsetStrategy="sqrt", maxDepth=30,
-                      bootstrap=True, seed=seed)
+                      bootstrap=True, cacheNodeIds=True, seed=seed)
         params.update(overrides)
         return RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, **params)
     if name == "logistic_regression":
