@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from rentlens.operators import metrics
@@ -182,3 +183,18 @@ def test_trained_model_is_found_again(spark, scratch_dir):
     assert report["test_auc"] >= 0.95 and len(report["cv_accuracy"]) == 2
     assert spark.read.option("header", "true").csv(f"{out}/scored_test_rows").count() == len(test)
     assert spark.read.option("header", "true").csv(f"{out}/roc_points").count() > 1
+
+
+def test_deep_forests_remember_the_node_of_each_row(spark):
+    """Walking down from the root at each of 30 levels takes most of a large forest's time."""
+    assert ops.make_classifier("random_forest").getCacheNodeIds()
+
+
+def test_small_tables_are_cross_validated_in_few_tasks(spark, monkeypatch):
+    rows = spark.range(300).select(
+        F.col("id").alias("tenancy_ref"), (F.col("id") % 2).alias("label"),
+        array_to_vector(F.array(F.col("id").cast("double"))).alias("features_vec")).repartition(12)
+    folded = sel._folded(rows, 5, 1)
+    assert folded.rdd.getNumPartitions() == 1 and folded.count() == 300
+    monkeypatch.setattr(sel, "ROWS", 100)
+    assert sel._folded(rows, 5, 1).rdd.getNumPartitions() == 3
