@@ -82,7 +82,7 @@ def test_later_postings_never_change_a_probability(spark, scratch_dir):
 
 def test_each_cutoff_is_computed_alone(spark):
     """No single plan joins the tables of all cutoffs, as each join may hold a broadcast table."""
-    base, cutoffs = data_dir("odd"), [D(2018, 7, 1), D(2019, 1, 1)]
+    base, cutoffs = data_dir("sf0.01"), [D(2018, 7, 1), D(2019, 1, 1)]
     status = ops.known_monthly_status(ledger(spark, base), cutoffs)
     features = plans.known_features(load_tables(spark, base, MODEL_TABLES), status, cutoffs)
     assert "Join" not in features._jdf.queryExecution().optimizedPlan().toString()
