@@ -116,6 +116,24 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 _UP, _DOWN = _powers(BLOCK_BYTES + 1)
 
 
+def running_names(x: np.ndarray, length: int) -> np.ndarray:
+    """Names of all windows of ``length`` items, as differences of one running polynomial sum.
+
+    A long window costs no more than a short one.  ``x`` holds 64-bit names of the items.
+    """
+    if len(x) < length:
+        return np.zeros(0, np.uint64)
+    up, down = (_UP, _DOWN) if len(x) < len(_UP) else _powers(len(x) + 1)
+    sums = np.zeros(len(x) + 1, np.uint64)
+    np.cumsum(x * up[: len(x)], out=sums[1:])
+    names = sums[length:] - sums[:-length]
+    names *= down[: len(names)]
+    names ^= names >> _S32
+    names *= _C1
+    names ^= names >> _S29
+    return names
+
+
 def span_names(raw: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
     """64-bit names of byte spans: differences of one running polynomial sum."""
     up, down = (_UP, _DOWN) if len(raw) < len(_UP) else _powers(len(raw) + 1)

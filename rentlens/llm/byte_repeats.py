@@ -21,8 +21,8 @@ from rentlens.llm.repeats import byte_items, merged, unpacked, with_spans
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for text, found in zip(unpacked(batch.column("text")).to_pylist(), batch.column("spans").to_pylist()):
-            spans, at, kept = merged(found), 0, []
+        for text, spans in zip(unpacked(batch.column("text")).to_pylist(), merged(batch.column("spans"))):
+            at, kept = 0, []
             for start, end in spans:
                 kept.append(text[at:start])
                 at = end

@@ -1,7 +1,7 @@
 """Find every window of N items that also starts anywhere else in a corpus.
 
-Items are bytes or words.  The search names windows by prefix doubling: the name
-of a window is made from the names of its two halves, so equal names mean equal
+Items are bytes or words.  Windows are named by a running polynomial
+sum over their items, which costs the same for any length; equal names mean equal
 windows.  Shuffling a row for every position of the corpus would cost many times
 its size, so Spark only sees *anchors*:
 
@@ -27,17 +27,21 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from rentlens.llm.arrays import (
-    BYTE_NAMES, blocks, pair_names, sliding_min, window_names, words,
+    BYTE_NAMES, blocks, pair_names, running_names, sliding_min, words,
 )
 from rentlens.session import materialize
 
-PIECE = 1 << 17
+#: Items named at once, few enough for a processor's cache.
+PIECE = 1 << 16
 GROUP = 4096
 _POSITION = np.uint64((1 << 20) - 1)
+#: A span is one number: its start times WIDTH, plus its length.
+WIDTH = 1 << 16
 
 # Items of a block: their names (or bytes), first bytes, ends, offsets by row.
 Items = Callable[[np.ndarray, np.ndarray], tuple]
@@ -62,7 +66,7 @@ def _runs(items: np.ndarray, offsets: np.ndarray, length: int, seed: int,
     ends = offsets[1:]
     for base in range(0, len(items) - length + 1, PIECE):
         x = _names(items[base: base + PIECE + length - 1])
-        seeds = window_names(x, seed)
+        seeds = running_names(x, seed)
         n = len(x) - length + 1
         order = (seeds & ~_POSITION) | np.arange(len(seeds), dtype=np.uint64)
         anchor = (sliding_min(order, length - seed + 1) & _POSITION).astype(np.int64)
@@ -170,7 +174,7 @@ def _compare_windows(items_of: Items, length: int):
             names, owner, offset = [], [], []
             for begin, raw, offsets in blocks(table.column("text")):
                 items, _, _, by_row = items_of(raw, offsets)
-                windows = window_names(_names(items), length)
+                windows = running_names(_names(items), length)
                 counts = np.diff(by_row) - length + 1
                 row = np.repeat(np.arange(len(counts)), counts)
                 step = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -211,6 +215,8 @@ def repeated_spans(texts: DataFrame, items_of: Items, length: int, seed: int) ->
     ``texts`` comes from :func:`keyed`.  Texts without a repeated window have no row.
     Two seeds must cover a window, so ``seed`` is at least half of ``length``.
     """
+    if length - seed >= 4096 or length >= WIDTH // 2:
+        raise ValueError(f"windows of {length} items are too long")
     if not length <= 2 * seed <= 2 * length:
         raise ValueError(f"seed must lie between {length / 2} and {length}, not {seed}")
     names = texts.mapInArrow(_emit_runs(items_of, length, seed, True), "anchor long")
@@ -246,19 +252,26 @@ def repeated_spans(texts: DataFrame, items_of: Items, length: int, seed: int) ->
     first = F.floor(F.col("place") / 4096)
     return (runs.join(whole.union(part), ["anchor", "context"])
             .groupBy("id", "check")
-            .agg(F.collect_set(F.struct((first + F.col("a")).alias("start"),
-                                        (first + F.col("b") + length).alias("end"))).alias("spans")))
-
-
-def merged(spans: list[dict] | None) -> list[tuple[int, int]]:
-    """Overlapping or touching spans joined into maximal ones, in order."""
-    out: list[list[int]] = []
-    for start, end in sorted((s["start"], s["end"]) for s in spans or ()):
-        if out and start <= out[-1][1]:
-            out[-1][1] = max(out[-1][1], end)
-        else:
-            out.append([start, end])
-    return [tuple(s) for s in out]
+            .agg(F.collect_set((first + F.col("a")) * WIDTH + F.col("b") - F.col("a") + length).alias("spans")))
+
+
+def merged(column: pa.Array) -> list[list[tuple[int, int]]]:
+    """For each row, its overlapping or touching spans joined into maximal ones, in order."""
+    size = pc.fill_null(pc.list_value_length(column), 0).to_numpy()
+    row, spans = np.repeat(np.arange(len(size)), size), column.flatten().to_numpy()
+    order = np.lexsort((spans, row))
+    row, start, end = row[order], spans[order] // WIDTH, spans[order] // WIDTH + spans[order] % WIDTH
+    # Rows follow one another on one line, with a gap, so the furthest end so far stays within its row.
+    shift = row * (int(end.max(initial=0)) + 1)
+    reach = np.maximum.accumulate(end + shift)
+    apart = (start + shift)[1:] > reach[:-1]
+    first = np.flatnonzero(np.concatenate([[True], apart])[: len(row)])
+    last = np.concatenate([first[1:], [len(row)]]) - 1
+    out: list[list[tuple[int, int]]] = [[] for _ in size]
+    if len(row):
+        for r, a, b in zip(row[first].tolist(), start[first].tolist(), (reach - shift)[last].tolist()):
+            out[r].append((a, b))
+    return out
 
 
 def with_spans(docs: DataFrame, items_of: Items, length: int, seed: int,

@@ -19,13 +19,13 @@ from rentlens.llm.repeats import merged, unpacked, with_spans, word_items
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts, found, out = unpacked(batch.column("text")), batch.column("spans").to_pylist(), []
+        texts, found, out = unpacked(batch.column("text")), merged(batch.column("spans")), []
         for begin, raw, offsets in blocks(texts):
             _, first, end, by_row = words(raw, offsets)
             data, first, end = raw.tobytes(), first.tolist(), end.tolist()
             for row in range(len(offsets) - 1):
                 at, stop = int(by_row[row]), int(by_row[row + 1])
-                n, spans, kept = stop - at, merged(found[begin + row]), []
+                n, spans, kept = stop - at, found[begin + row], []
                 for a, b in [*spans, (n, n)]:
                     kept += [data[first[i]: end[i]] for i in range(at, int(by_row[row]) + a)]
                     at = int(by_row[row]) + b

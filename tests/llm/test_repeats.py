@@ -4,9 +4,11 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from rentlens.llm import repeats
+from rentlens.llm import arrays, repeats
 from rentlens.llm.byte_repeats import remove_repeated_bytes
 from rentlens.llm.word_repeats import remove_repeated_words
 
@@ -79,3 +81,24 @@ def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_bytes(empty).count() == 0
     assert remove_repeated_words(empty).count() == 0
+
+
+def test_names_of_long_windows_come_from_one_pass(monkeypatch):
+    """Equal windows have equal names wherever they start, without naming shorter ones first."""
+    x = arrays.BYTE_NAMES[np.frombuffer(b"abcab" * 60 + b"x" + b"abcab" * 60, np.uint8)]
+    monkeypatch.setattr(arrays, "pair_names", None)
+    for length in (1, 7, 200):
+        names = arrays.running_names(x, length).tolist()
+        windows = [x[i: i + length].tobytes() for i in range(len(x) - length + 1)]
+        assert len(set(zip(names, windows))) == len(set(names)) == len(set(windows))
+    assert not len(arrays.running_names(x[:3], 4))
+
+
+def test_spans_join_within_their_row_only():
+    span = lambda a, b: a * repeats.WIDTH + b - a
+    rows = [None, [span(5, 9), span(0, 5), span(20, 30), span(22, 25)], [], [span(0, 4)], [span(40, 41), span(0, 3)]]
+    want = [[], [(0, 9), (20, 30)], [], [(0, 4)], [(0, 3), (40, 41)]]
+    column = pa.array(rows, pa.list_(pa.int64()))
+    assert repeats.merged(column) == want
+    assert repeats.merged(column.slice(3)) == want[3:]
+    assert repeats.merged(column.slice(0, 0)) == []
