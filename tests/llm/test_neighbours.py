@@ -58,3 +58,11 @@ def test_odd_rows(spark):
     assert got == {0: [(1, 1, 1.0), (2, 9, 1.0), (3, 10, 0.707107)], 9: [(1, 0, 1.0), (2, 1, 1.0), (3, 10, 0.707107)]}
     assert nearest_neighbours(df.where("vec_id = 1"), F.lit(True)).count() == 0
     assert nearest_neighbours(df.where("false"), F.lit(True)).count() == 0
+
+
+def test_no_table_is_sent_whole_to_the_driver(spark):
+    """The joins hold for any number of queries, also where tables are small enough to broadcast."""
+    df = spark.createDataFrame([(i, [1.0, float(i)], 1, "x") for i in range(30)], SCHEMA)
+    found = nearest_neighbours(df, F.expr("vec_id % 5 = 0"))
+    assert found.count() == 30
+    assert "Broadcast" not in found._jdf.queryExecution().toString()
