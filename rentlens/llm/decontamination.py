@@ -2,8 +2,8 @@
 
 Benchmark and corpus are cut into passages of ``PASSAGE`` words, weighted by TF-IDF
 over the benchmark's vocabulary.  A randomised singular value decomposition, whose
-matrix products run as Spark aggregations, gives a latent space in which passages are
-compared with the items by cosine.  Candidates are then checked on the words themselves:
+matrix products run as Spark aggregations over the terms that share passages, gives a latent
+space in which passages are compared with the items by cosine.  Candidates are then checked on the words themselves:
 a longest common subsequence must cover most of the item.  Unless the copy is near
 verbatim, the item's answer, its rarest words, must be there too.
 """
@@ -11,6 +11,7 @@ verbatim, the item's answer, its rarest words, must be there too.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,8 @@ RANK, ROUNDS = 128, 2
 COSINE = 0.55
 #: Share of an item's words in order that needs no answer check.
 NEAR_VERBATIM = 0.8
-#: Words of the benchmark, the most frequent ones, whose products are dense.
-COMMON = 512
+#: Passages handled at once, and pairs of terms that a task holds before it passes them on.
+PART, HELD = 1 << 13, 1 << 20
 BLOCK = 1 << 20
 
 
@@ -169,66 +170,114 @@ def _containing(bench: Benchmark):
     return count
 
 
+def _pairs(bench: Benchmark, terms: np.ndarray, by_row: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of terms that share a passage, as one number each, and how often they do.
+
+    The lower term comes first.  A pair of different places counts twice, once for each order.
+    """
+    size = len(bench.vocabulary)
+    first, row = _passages(by_row, PASSAGE)
+    for part in np.array_split(np.arange(len(first)), len(first) // PART + 1):
+        passages = _padded(terms, first[part], by_row[row[part] + 1], size)
+        passage, place = np.nonzero(passages < size)
+        term = passages[passage, place].astype(np.int64)
+        found = []
+        for k in range(1, PASSAGE):
+            at = np.flatnonzero(passage[k:] == passage[:-k])
+            found.append(np.minimum(term[at], term[at + k]) * size + np.maximum(term[at], term[at + k]))
+        keys = np.sort(np.concatenate(found))
+        lead = np.flatnonzero(np.diff(keys, prepend=-1))
+        yield keys[lead], 2 * np.diff(np.append(lead, len(keys)))
+        alone = np.bincount(term, minlength=size)
+        used = np.flatnonzero(alone)
+        yield used * (size + 1), alone[used]
+
+
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of pairs, each once, with their counts added up."""
+    keys, n = (np.concatenate(column) for column in zip(*parts))
+    order = np.argsort(keys, kind="stable")
+    keys, n = keys[order], n[order]
+    lead = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[lead], np.add.reduceat(n, lead) if len(lead) else n
+
+
+def _count_pairs(bench: Benchmark):
+    """One task's share of A'A, A being the matrix of term counts of corpus passages."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        emit = lambda keys, n: pa.RecordBatch.from_pydict({"pair": keys, "n": n})
+        for batch in batches:
+            for _, terms, by_row in _numbered(bench, batch):
+                for part in _pairs(bench, terms, by_row):
+                    held.append(part)
+                    size += len(part[0])
+                    if size > 2 * HELD:
+                        held = [_summed(held)]
+                        size = len(held[0][0])
+                        if size > HELD:
+                            yield emit(*held[0])
+                            held, size = [], 0
+        if held:
+            yield emit(*_summed(held))
+    return count
+
+
+def _times(bench: Benchmark, keys: np.ndarray, n: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """The part of A'A that the pairs hold, its terms weighted, times a basis over the vocabulary."""
+    out = np.zeros(basis.shape)
+    low, high = np.divmod(keys, len(basis))
+    value = 0.5 * n * bench.weight[low] * bench.weight[high]
+    for to, by in ((low, high), (high, low)):
+        order = np.argsort(to, kind="stable")
+        ends = np.searchsorted(to[order], np.arange(len(basis) + 1))
+        by, weight = by[order], value[order]
+        for term in np.flatnonzero(np.diff(ends)).tolist():
+            part = slice(ends[term], ends[term + 1])
+            out[term] += weight[part] @ basis[by[part]]
+    return out
+
+
 def _columns(basis: np.ndarray) -> list[str]:
     return [f"v{i}" for i in range(basis.shape[1])]
 
 
 def _product(bench: Benchmark, basis: np.ndarray):
-    """One task's share of A'(A basis), A being the matrix of corpus passages."""
+    """One task's share of A'A times a basis, from the counted pairs."""
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(bench.vocabulary) + 1, basis.shape[1]))
-        for batch in batches:
-            for _, terms, by_row in _numbered(bench, batch):
-                first, row = _passages(by_row, PASSAGE)
-                total += _back(bench, _padded(terms, first, by_row[row + 1], len(bench.vocabulary)), basis)
-        used = np.flatnonzero(np.abs(total[:-1]).sum(axis=1))
+        total, held = np.zeros(basis.shape), []
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held.append(batch)
+            if held and (batch is None or sum(b.num_rows for b in held) > HELD):
+                table, held = pa.Table.from_batches(held), []
+                total += _times(bench, table.column("pair").to_numpy(), table.column("n").to_numpy(), basis)
+        used = np.flatnonzero(np.abs(total).sum(axis=1))
         yield pa.RecordBatch.from_arrays(
             [pa.array(used), *(pa.array(c) for c in total[used].T)], names=["term", *_columns(basis)])
     return multiply
 
 
-def _back(bench: Benchmark, passages: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """A'(A basis) for the passages given; frequent terms are multiplied as a dense matrix."""
-    size = len(bench.vocabulary)
-    scaled = (basis * bench.weight[:-1, None]).astype(np.float32)
-    common = np.argsort(bench.weight[:-1], kind="stable")[:COMMON]
-    column = np.full(size + 1, len(common))
-    column[common] = np.arange(len(common))
-    out = np.zeros((size + 1, basis.shape[1]))
-    for part in np.array_split(passages, len(passages) // 4096 + 1):
-        columns, counts = column[part], np.zeros((len(part), len(common) + 1), np.float32)
-        for k in range(PASSAGE):
-            counts[np.arange(len(part)), columns[:, k]] += 1
-        counts = counts[:, :-1]
-        y = counts @ scaled[common]
-        for k in range(PASSAGE):
-            row = np.flatnonzero((columns[:, k] == len(common)) & (part[:, k] < size))
-            y[row] += scaled[part[row, k]]
-        row, k = np.nonzero((columns == len(common)) & (part < size))
-        if len(row):
-            order = np.argsort(part[row, k], kind="stable")
-            terms = part[row, k][order].astype(np.int64)
-            first = np.flatnonzero(np.diff(terms, prepend=-1))
-            # Sums run along the rows of the transposed table, where they are fast.
-            out[terms[first]] += np.add.reduceat(np.ascontiguousarray(y[row[order]].T), first, axis=1).T
-        out[common] += counts.T @ y
-    return out * bench.weight[:, None]
-
-
 def latent_basis(rows: DataFrame, bench: Benchmark) -> np.ndarray:
-    """Leading right singular vectors of the passages of ``rows`` and of the benchmark."""
+    """Leading right singular vectors of the passages of ``rows`` and of the benchmark.
+
+    Spark counts once which terms share passages; every round then reads these counts, whose
+    number is bounded by the vocabulary, instead of the texts.
+    """
     size = len(bench.vocabulary)
     rank = min(RANK, size)
     basis = np.linalg.qr(np.random.default_rng(4).normal(size=(size, rank)))[0]
-    own = bench.item_passages()[0]
+    own = _summed(list(_pairs(bench, np.concatenate(bench.terms), np.cumsum([0, *map(len, bench.terms)]))))
+    pairs = materialize(rows.select("terms").mapInArrow(_count_pairs(bench), "pair long, n long")
+                        .groupBy("pair").agg(F.sum("n").alias("n")))
     for _ in range(ROUNDS):
         columns = _columns(basis)
-        found = (rows.select("terms").mapInArrow(_product(bench, basis), "term long, " + ", ".join(f"{c} double" for c in columns))
+        found = (pairs.mapInArrow(_product(bench, basis), "term long, " + ", ".join(f"{c} double" for c in columns))
                  .groupBy("term").agg(*[F.sum(c).alias(c) for c in columns]).toPandas())
         total = np.zeros((size, rank))
         total[found.term.to_numpy(np.int64)] = found[columns].to_numpy(np.float64)
         # Documents and benchmark count alike, so that no corpus is too large for the items to show.
-        mine = _back(bench, own, basis)[:-1]
+        mine = _times(bench, *own, basis)
         total = total / max(np.linalg.norm(total), 1e-9) + mine / np.linalg.norm(mine)
         basis = np.linalg.qr(total)[0]
     return basis

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rentlens.llm import decontamination
@@ -89,3 +90,27 @@ def test_all_documents_shape_the_latent_space(spark, monkeypatch):
     leaks = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
                             spark.createDataFrame(items, "item_id long, text string"))
     assert leaks.count() == 30 and seen == [3000]
+
+
+def test_pairs_of_terms_give_the_product_of_the_passages(monkeypatch):
+    """Made-up texts; pairs are counted once, whatever the number of products with a basis."""
+    monkeypatch.setattr(decontamination, "PART", 7)
+    monkeypatch.setattr(decontamination, "HELD", 50)
+    r = random.Random(9)
+    lexicon = _made_up(r, 12).split()
+    bench = decontamination.Benchmark([1], [" ".join(lexicon[:9])])
+    bench.weigh(np.arange(9), 20)
+    texts = [" ".join(r.choices(lexicon, k=n)) for n in (0, 1, 15, 16, 17, 40, 333)]
+    batch = pa.RecordBatch.from_pydict({"doc": range(len(texts)), "text": texts})
+    rows = list(decontamination._number(bench)(iter([batch])))
+    basis = np.random.default_rng(1).normal(size=(9, 4))
+    want = np.zeros((9, 9))
+    for _, terms, by_row in decontamination._numbered(bench, rows[0]):
+        first, row = decontamination._passages(by_row, decontamination.PASSAGE)
+        for i, end in zip(first, by_row[row + 1]):
+            part = terms[i: min(i + decontamination.PASSAGE, end)]
+            counts = np.bincount(part, minlength=10)[:9] * bench.weight[:-1]
+            want += np.outer(counts, counts)
+    pairs = decontamination._count_pairs(bench)(iter(rows))
+    got = sum(decontamination._times(bench, p.column("pair").to_numpy(), p.column("n").to_numpy(), basis) for p in pairs)
+    assert np.allclose(got, want @ basis)
