@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from rentlens.llm.arrays import LOWER, blocks, words
@@ -89,17 +90,23 @@ class HiddenMarkovModel:
         self.emit = emit / emit.sum(axis=0)
 
     def _forward(self, codes: np.ndarray, active: np.ndarray, keep: bool = False) -> tuple:
-        """Natural log likelihood of each row, and with ``keep`` all state chances and scales."""
-        total = np.zeros(int(active.max(initial=0)))
-        alphas, scales = (np.empty((len(codes), STATES)), np.empty(len(codes))) if keep else (None, None)
-        a, at, ones = np.broadcast_to(self.start, (len(total), STATES)), 0, np.ones(STATES)
+        """Natural log likelihood of each row, or with ``keep`` all state chances and scales.
+
+        A table has a line for each state: steps along the many texts are faster than along the few states.
+        """
+        total = np.zeros(0 if keep else int(active.max(initial=0)))
+        alphas, scales = (np.empty((STATES, len(codes))), np.empty(len(codes))) if keep else (None, None)
+        emit, move = np.ascontiguousarray(self.emit.T), np.ascontiguousarray(self.move.T)
+        a, at = np.repeat(self.start[:, None], int(active.max(initial=0)), axis=1), 0
         for n in active.tolist():
-            a = (a[:n] @ self.move if at else a[:n]) * self.emit.take(codes[at: at + n], axis=0)
-            scale = a @ ones  # faster than a sum over a short axis
-            a /= scale[:, None]
-            total[:n] += np.log(scale)
+            ahead = emit.take(codes[at: at + n], axis=1)
+            ahead *= move @ a[:, :n] if at else a[:, :n]
+            a, scale = ahead, np.add.reduce(ahead, axis=0)
+            a /= scale
             if keep:
-                alphas[at: at + n], scales[at: at + n] = a, scale
+                alphas[:, at: at + n], scales[at: at + n] = a, scale
+            else:
+                total[:n] += np.log(scale)
             at += n
         return total, alphas, scales
 
@@ -114,21 +121,23 @@ class HiddenMarkovModel:
     def counts(self, codes: np.ndarray, active: np.ndarray) -> tuple[np.ndarray, float]:
         """Expected starts, moves and emissions, below each other, and the log likelihood."""
         codes = codes.astype(np.intp)  # once, not at every step
-        total, alphas, scales = self._forward(codes, active, keep=True)
-        moves, b, more, at = np.zeros((STATES, STATES)), np.ones((0, STATES)), 0, len(codes)
+        _, alphas, scales = self._forward(codes, active, keep=True)
+        emit = np.ascontiguousarray(self.emit.T)
+        moves, b, more, at = np.zeros((STATES, STATES)), np.ones((STATES, 0)), 0, len(codes)
         for n in active[::-1].tolist():
             after, at = at, at - n
-            now = np.ones((n, STATES))
+            now = np.ones((STATES, n))
             if more:
-                ahead = self.emit.take(codes[after: after + more], axis=0) * b
-                ahead /= scales[after: after + more, None]
-                moves += alphas[at: at + more].T @ ahead
-                now[:more] = ahead @ self.move.T
-                alphas[after: after + more] *= b  # the chance of each state given the whole row
+                ahead = emit.take(codes[after: after + more], axis=1)
+                ahead *= b
+                ahead /= scales[after: after + more]
+                moves += alphas[:, at: at + more] @ ahead.T
+                now[:, :more] = self.move @ ahead
+                alphas[:, after: after + more] *= b  # the chance of each state given the whole row
             b, more = now, n
-        alphas[:more] *= b
-        emits = np.stack([np.bincount(codes, alphas[:, s], CLASSES) for s in range(STATES)], axis=1)
-        return np.vstack([alphas[:more].sum(axis=0), moves * self.move, emits]), float(total.sum())
+        alphas[:, :more] *= b
+        emits = np.stack([np.bincount(codes, a, CLASSES) for a in alphas], axis=1)
+        return np.vstack([alphas[:, :more].sum(axis=1), moves * self.move, emits]), float(np.log(scales).sum())
 
     def expected(self, kinds: np.ndarray, by_row: np.ndarray) -> np.ndarray:
         """Expected counts of rows of classes."""
@@ -176,9 +185,18 @@ class LanguageModel:
         return np.where(known, self.kind[at], kinds), np.where(known, self.n[at], -1)
 
 
+def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches with their longest texts first.
+
+    A block takes as many steps as its longest text has words, so texts of like length belong together.
+    """
+    for batch in batches:
+        yield batch.take(pc.array_sort_indices(pc.binary_length(batch.column("text")), order="descending"))
+
+
 def _encode(model: LanguageModel):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _by_length(batches):
             for _, raw, offsets in blocks(batch.column("text"), TRAINING_BLOCK):
                 names, kinds, by_row = _tokens(raw, offsets)
                 codes, active, _ = by_step(model.look_up(names, kinds)[0].astype(np.uint16), by_row)
@@ -237,7 +255,7 @@ def fit_language_model(texts: DataFrame, counts: DataFrame) -> LanguageModel:
 
 def _score(model: LanguageModel):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _by_length(batches):
             for begin, raw, offsets in blocks(batch.column("text"), BLOCK):
                 names, kinds, by_row = _tokens(raw, offsets)
                 kinds, n = model.look_up(names, kinds)

@@ -5,6 +5,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,3 +75,14 @@ def test_every_round_learns_from_all_texts(spark, monkeypatch):
     assert set(seen) == {5000 * 4} and 2 <= len(seen) <= likelihood.ROUNDS
     steps = np.diff(gains)
     assert (steps[:-1] >= likelihood.GAIN).all() and (steps[-1] < likelihood.GAIN or len(seen) == likelihood.ROUNDS)
+
+
+def test_texts_of_like_length_share_blocks(monkeypatch):
+    """Long texts among short ones don't make every block take as many steps as they have words."""
+    monkeypatch.setattr(likelihood, "TRAINING_BLOCK", 2100)
+    texts = pa.array([None if i == 3 else "a " * (1000 if i % 10 == 0 else 10) for i in range(40)])
+    model = likelihood.LanguageModel.__new__(likelihood.LanguageModel)
+    model.words = np.zeros(0, np.uint64)
+    found = list(likelihood._encode(model)(iter([pa.RecordBatch.from_pydict({"text": texts})])))
+    steps = [np.frombuffer(b.column("active")[0].as_py(), np.int32) for b in found]
+    assert sum(map(len, steps)) == 4 * 1001 + 11 and sum(s.sum() for s in steps) == 4 * 1001 + 35 * 11 + 1
