@@ -16,7 +16,10 @@ from rentlens.llm.decontamination import benchmark_leaks
 from rentlens.llm.near_duplicates import drop_near_duplicates
 from rentlens.llm.pieces import encode_pieces
 from rentlens.llm.quality import fit_quality, score_quality
-from rentlens.session import work_root
+from rentlens.session import materialize, work_root
+
+#: Marks of leaking documents, of eight bytes each, that every task may hold.
+BROADCAST_MARKS = 1_000_000
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,7 +47,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
     # Ids may be missing or repeated, so a row is known by its id and text together.
     marked = docs.select(F.xxhash64("doc_id", "text").alias("mark"), "text", F.struct("*").alias("row"))
     leaks = benchmark_leaks(marked, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), id_col="mark")
-    leaks = leaks.select(F.col("doc").alias("mark")).distinct()
+    leaks = materialize(leaks.select(F.col("doc").alias("mark")).distinct())
+    # Few marks travel to the documents, whose texts then need no shuffle.
+    leaks = F.broadcast(leaks) if leaks.count() <= BROADCAST_MARKS else leaks
     return marked.join(leaks, "mark", "left_anti").select("row.*")
 
 

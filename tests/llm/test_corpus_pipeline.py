@@ -35,6 +35,8 @@ def test_leaks_take_no_clean_document_along(spark, scratch_dir):
     docs = spark.createDataFrame(rows, "doc_id long, text string, mark int")
     left = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch_dir)
     assert {tuple(r) for r in left.collect()} == {rows[1], rows[3], rows[4]}
+    plan = left._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan  # texts stay where they are
 
 
 def test_tokens_replace_columns_of_their_name(spark):

@@ -102,3 +102,10 @@ def test_spans_join_within_their_row_only():
     assert repeats.merged(column) == want
     assert repeats.merged(column.slice(3)) == want[3:]
     assert repeats.merged(column.slice(0, 0)) == []
+
+
+def test_few_texts_are_unpacked_at_once():
+    batch = pa.RecordBatch.from_pydict({"text": [str(i) for i in range(2500)]})
+    parts = list(repeats.packed(iter([batch])))
+    assert max(p.num_rows for p in parts) <= 1000
+    assert [t for p in parts for t in repeats.unpacked(p.column("text")).to_pylist()] == [b"%d" % i for i in range(2500)]
