@@ -170,13 +170,14 @@ def _containing(bench: Benchmark):
     return count
 
 
-def _pairs(bench: Benchmark, terms: np.ndarray, by_row: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _pairs(bench: Benchmark, terms: np.ndarray, by_row: np.ndarray, stride: int = PASSAGE,
+           ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of terms that share a passage, as one number each, and how often they do.
 
     The lower term comes first.  A pair of different places counts twice, once for each order.
     """
     size = len(bench.vocabulary)
-    first, row = _passages(by_row, PASSAGE)
+    first, row = _passages(by_row, stride)
     for part in np.array_split(np.arange(len(first)), len(first) // PART + 1):
         passages = _padded(terms, first[part], by_row[row[part] + 1], size)
         passage, place = np.nonzero(passages < size)
@@ -267,7 +268,8 @@ def latent_basis(rows: DataFrame, bench: Benchmark) -> np.ndarray:
     size = len(bench.vocabulary)
     rank = min(RANK, size)
     basis = np.linalg.qr(np.random.default_rng(4).normal(size=(size, rank)))[0]
-    own = _summed(list(_pairs(bench, np.concatenate(bench.terms), np.cumsum([0, *map(len, bench.terms)]))))
+    by_item = np.cumsum([0, *map(len, bench.terms)])
+    own = _summed(list(_pairs(bench, np.concatenate(bench.terms), by_item, STRIDE)))
     pairs = materialize(rows.select("terms").mapInArrow(_count_pairs(bench), "pair long, n long")
                         .groupBy("pair").agg(F.sum("n").alias("n")))
     for _ in range(ROUNDS):
