@@ -259,6 +259,11 @@ def _product(bench: Benchmark, basis: np.ndarray):
     return multiply
 
 
+def _in_few_tasks(pairs: DataFrame, values: int) -> DataFrame:
+    """The pairs in as many tasks as results of ``values`` numbers each that are no larger than the pairs."""
+    return pairs.coalesce(max(pairs.count() // values, 1))
+
+
 def latent_basis(rows: DataFrame, bench: Benchmark) -> np.ndarray:
     """Leading right singular vectors of the passages of ``rows`` and of the benchmark.
 
@@ -272,6 +277,8 @@ def latent_basis(rows: DataFrame, bench: Benchmark) -> np.ndarray:
     own = _summed(list(_pairs(bench, np.concatenate(bench.terms), by_item, STRIDE)))
     pairs = materialize(rows.select("terms").mapInArrow(_count_pairs(bench), "pair long, n long")
                         .groupBy("pair").agg(F.sum("n").alias("n")))
+    # Every task returns up to one row of the product for each term.
+    pairs = _in_few_tasks(pairs, size * rank)
     for _ in range(ROUNDS):
         columns = _columns(basis)
         found = (pairs.mapInArrow(_product(bench, basis), "term long, " + ", ".join(f"{c} double" for c in columns))

@@ -114,3 +114,11 @@ def test_pairs_of_terms_give_the_product_of_the_passages(monkeypatch):
     pairs = decontamination._count_pairs(bench)(iter(rows))
     got = sum(decontamination._times(bench, p.column("pair").to_numpy(), p.column("n").to_numpy(), basis) for p in pairs)
     assert np.allclose(got, want @ basis)
+
+
+def test_products_are_no_larger_than_the_pairs(spark):
+    """However many partitions the pairs come in, each task's share of a product is as large as the vocabulary."""
+    pairs = spark.range(1000).repartition(50)
+    few = decontamination._in_few_tasks(pairs, 300)
+    assert few.rdd.getNumPartitions() == 3 and few.count() == 1000
+    assert decontamination._in_few_tasks(pairs.limit(0), 300).count() == 0
